@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what some queries return, over views named after the input tables."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
