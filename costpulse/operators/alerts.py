@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costpulse.functions.numeric import rnd
-from costpulse.operators.windows import ROW_ORDER
+from costpulse.operators.windows import ROW_ORDER, pick_order
 from costpulse.sources import schemas
 
 CRITICAL = "CRITICAL"
@@ -57,9 +57,10 @@ def last_non_null(c: str, order: Sequence[str] = ROW_ORDER) -> Column:
 
 
 def _first_breach(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    order = pick_order(rows.columns)
     return rows.groupBy(*keys).agg(
         F.min("date").alias("date"),
-        *[first_non_null(c).alias(c) for c in BREACH_VALUE_COLUMNS],
+        *[first_non_null(c, order).alias(c) for c in BREACH_VALUE_COLUMNS],
     )
 
 

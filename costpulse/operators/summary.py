@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costpulse.functions.numeric import rnd
 from costpulse.operators.alerts import last_non_null
+from costpulse.operators.windows import ROW_SEQ, pick_order
 from costpulse.sources.schemas import SUMMARY_KPI_COLUMNS
 
 STATUS_CRITICAL = "🔴 CRITICAL"
@@ -22,12 +23,14 @@ def latest_snapshot(fact: DataFrame, key: str = "project_id") -> DataFrame:
     One partial aggregate; on a fact already partitioned by project it needs no
     shuffle.
     """
+    order = pick_order(fact.columns)
+    columns = [c for c in fact.columns if c != ROW_SEQ]
     aggs = [F.max("date").alias("date")]
-    for c in fact.columns:
+    for c in columns:
         if c in (key, "date"):
             continue
-        aggs.append(last_non_null(c).alias(c))
-    return fact.groupBy(key).agg(*aggs).select(*fact.columns)
+        aggs.append(last_non_null(c, order).alias(c))
+    return fact.groupBy(key).agg(*aggs).select(*columns)
 
 
 def summary_columns(snapshot: DataFrame) -> DataFrame:

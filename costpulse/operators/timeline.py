@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costpulse.functions.numeric import micro_to_cents, money_sum, rnd, to_micro
-from costpulse.operators.windows import PROJECT_KEY, project_window, running_window
+from costpulse.operators.windows import PROJECT_KEY, ROW_ORDER, ROW_SEQ, project_window, running_window
 
 
 def _running_total(value: str, key: str) -> F.Column:
@@ -67,9 +67,21 @@ def accumulate_and_enrich(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
         "project_start_date": F.min("date").over(w),
         "project_end_date": F.max("date").over(w),
         "total_planned_usd": money_sum("planned_daily_spend_usd", over=w),
+        ROW_SEQ: F.row_number().over(Window.partitionBy(key).orderBy(*ROW_ORDER)),
     })
 
 
+def accumulation_sequence(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
+    """Recover each row's accumulation position from a written clean table.
+
+    Copies of a day tie on date and arrival time; a validated table has no
+    negative actual spend, so among such copies the running totals grow in
+    accumulation order and can break the tie.
+    """
+    order = [*ROW_ORDER, "cumulative_actual_usd", "cumulative_planned_usd"]
+    return df.withColumn(ROW_SEQ, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+
+
 def timeline_progress(df: DataFrame) -> DataFrame:
     """Days elapsed (first day is 1), duration, and their ratio at 4 places."""
     elapsed = F.datediff("date", "project_start_date") + F.lit(1)

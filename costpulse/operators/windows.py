@@ -16,6 +16,16 @@ from pyspark.sql import Window, WindowSpec
 PROJECT_KEY = "project_id"
 # Rows of a project are taken by day, then by arrival time.
 ROW_ORDER = ("date", "received_at")
+# Position of a row in its project's accumulation order (1, 2, ...). Exact
+# copies of a day tie on date and arrival time but get different running
+# totals; this column says which copy came first. It travels with the rows
+# between operators and is dropped from published tables.
+ROW_SEQ = "_row_seq"
+
+
+def pick_order(columns) -> list[str]:
+    """Ordering for first/last picks: date, arrival, then accumulation position if known."""
+    return [*ROW_ORDER, ROW_SEQ] if ROW_SEQ in columns else list(ROW_ORDER)
 
 
 def project_window(key: str = PROJECT_KEY) -> WindowSpec:

@@ -38,7 +38,8 @@ def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_master_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.clean_master(raw_telemetry(spark, folder))
+    """Clean table rows, with the hidden accumulation position for later picks."""
+    return pipeline.clean_master(raw_telemetry(spark, folder), keep_sequence=True)
 
 
 def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,6 +137,7 @@ def timeline_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation counts of the clean table (the job raises when they fail)."""
     return quality.validation_report(clean_master_rows(spark, folder))
 
 
@@ -150,7 +152,7 @@ def distinct_regions(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 def burn_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_rows(spark, folder)
+    return pipeline.published(fact_rows(spark, folder))
 
 
 def burn_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,7 +415,7 @@ def scan_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_fact(spark: SparkSession, folder: str) -> DataFrame:
     out = new_job_folder(spark, "fact-export")
-    csv_io.export_fact(fact_rows(spark, folder), out)
+    csv_io.export_fact(pipeline.published(fact_rows(spark, folder)), out)
     return csv_io.read_csv(spark, out, schemas.FACT)
 
 

@@ -15,29 +15,41 @@ from pyspark.sql import functions as F
 
 from costpulse.operators import alerts as alert_ops
 from costpulse.operators import cleaning, metrics, quality, summary, timeline
-from costpulse.operators.windows import PROJECT_KEY
+from costpulse.operators.windows import PROJECT_KEY, ROW_SEQ
 from costpulse.sources import csv_io, schemas
 
 log = logging.getLogger(__name__)
 
 
-def clean_master(raw: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
+def clean_master(raw: DataFrame, key: str = PROJECT_KEY, keep_sequence: bool = False) -> DataFrame:
     """Cleaned rows with running totals and the observed project timeline (27 columns).
 
     Spark plans this as one hash exchange on the project key and one sort; the
     fill, cap, running-total and timeline windows all reuse that layout.
+    ``keep_sequence`` keeps the hidden accumulation position for later
+    first/last picks (see ``windows.ROW_SEQ``).
     """
+    extra = [ROW_SEQ] if keep_sequence else []
     return (
         raw.transform(lambda d: cleaning.clean(d, key=key))
         .transform(lambda d: timeline.accumulate_and_enrich(d, key=key))
         .transform(timeline.timeline_progress)
-        .select(*schemas.CLEAN_MASTER.fieldNames())
+        .select(*schemas.CLEAN_MASTER.fieldNames(), *extra)
     )
 
 
 def daily_fact(clean: DataFrame) -> DataFrame:
-    """The daily fact table: the clean table scored with burn-rate metrics."""
-    return metrics.burn_metrics(clean).select(*schemas.FACT.fieldNames())
+    """The daily fact table: the clean table scored with burn-rate metrics.
+
+    The hidden accumulation position is carried along when the input has it.
+    """
+    extra = [ROW_SEQ] if ROW_SEQ in clean.columns else []
+    return metrics.burn_metrics(clean).select(*schemas.FACT.fieldNames(), *extra)
+
+
+def published(df: DataFrame) -> DataFrame:
+    """Drop internal columns before a table is returned or written."""
+    return df.drop(ROW_SEQ)
 
 
 @dataclass
@@ -50,7 +62,7 @@ class StarSchema:
 def star_schema(clean: DataFrame) -> StarSchema:
     """The three dashboard tables derived lazily from the clean table."""
     fact = daily_fact(clean)
-    return StarSchema(fact, alert_ops.alert_log(fact), summary.executive_summary(fact))
+    return StarSchema(published(fact), alert_ops.alert_log(fact), summary.executive_summary(fact))
 
 
 def run_clean_master(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
@@ -80,13 +92,13 @@ def run_publish_star_schema(spark: SparkSession, clean_path: str, out_dir: str)
     overwrite, so a rerun after a stopped run replaces partial output. Returns
     one row per written table with its row count and flagged counts.
     """
-    clean = csv_io.read_clean_csv(spark, clean_path)
+    clean = timeline.accumulation_sequence(csv_io.read_clean_csv(spark, clean_path))
     fact = daily_fact(clean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         alerts = alert_ops.alert_log(fact)
         summ = summary.executive_summary(fact)
         paths = csv_io.star_schema_paths(out_dir)
-        csv_io.export_fact(fact, paths["fact"])
+        csv_io.export_fact(published(fact), paths["fact"])
         csv_io.export_alert_log(alerts, paths["alert_log"])
         csv_io.export_summary(summ, paths["summary"])
     finally:

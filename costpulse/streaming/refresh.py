@@ -80,7 +80,8 @@ class ProjectResultStream:
         store_raw(batch, self.state_dir, batch_id)
         touched = batch.select(self.key).distinct()
         rows = stored_raw(spark, self.state_dir, batch_id).join(touched, self.key, "left_semi")
-        fresh = self.derive(daily_fact(clean_master(rows, key=self.key))).select(*self.schema.fieldNames())
+        fact = daily_fact(clean_master(rows, key=self.key, keep_sequence=True))
+        fresh = self.derive(fact).select(*self.schema.fieldNames())
         previous = latest_table(spark, self.result_dir, self.schema, below=batch_id)
         if previous is not None:
             fresh = previous.join(touched, self.key, "left_anti").unionByName(fresh)
