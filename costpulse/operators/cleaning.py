@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from costpulse.functions.dates import day_name, is_weekend, iso_week, month_text, parse_iso_day
 from costpulse.functions.numeric import nan_to_null, rnd
 from costpulse.functions.text import strip_ws
-from costpulse.operators.windows import PROJECT_KEY, ROW_ORDER, project_window
+from costpulse.operators.windows import (
+    PROJECT_KEY,
+    TIE_BREAK,
+    TIE_BREAK_COLUMNS,
+    accumulation_order,
+    project_window,
+)
 from costpulse.sources.schemas import CAPPED_COLUMNS, FILLED_COLUMNS, TEXT_COLUMNS
 
 # Filled and capped values are fixed to this many decimals so that later
@@ -38,8 +44,14 @@ def sort_project_date(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
 
     This is the one shuffle of the pipeline. Every later per-project window and
     aggregate finds its required distribution and ordering already in place.
+    Rows tied on day and arrival are ordered by their raw content (the struct is
+    built after the shuffle, so it does not travel through it).
     """
-    return df.repartition(key).sortWithinPartitions(key, *ROW_ORDER)
+    parts = df.repartition(key)
+    present = [c for c in TIE_BREAK_COLUMNS if c in df.columns]
+    if present and TIE_BREAK not in df.columns:
+        parts = parts.withColumn(TIE_BREAK, F.struct(*[F.col(c) for c in present]))
+    return parts.sortWithinPartitions(key, *accumulation_order(parts.columns))
 
 
 def _numeric_inputs(df: DataFrame, columns: Sequence[str]) -> DataFrame:

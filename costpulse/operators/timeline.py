@@ -6,27 +6,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costpulse.functions.numeric import micro_to_cents, money_sum, rnd, to_micro
-from costpulse.operators.windows import PROJECT_KEY, ROW_ORDER, ROW_SEQ, project_window, running_window
+from costpulse.operators.windows import (
+    PROJECT_KEY,
+    ROW_ORDER,
+    ROW_SEQ,
+    accumulation_order,
+    project_window,
+    running_window,
+)
 
 
-def _running_total(value: str, key: str) -> F.Column:
+def _running_total(value: str, key: str, order) -> F.Column:
     """Running exact total up to the current row; NULL where this row's value is NULL.
 
     A missing day does not stop the total: later rows resume from the sum of
     the non-NULL values before them.
     """
-    total = micro_to_cents(F.sum(to_micro(value)).over(running_window(key)))
+    total = micro_to_cents(F.sum(to_micro(value)).over(running_window(key, order)))
     return F.when(F.col(value).isNotNull(), total)
 
 
 def cumulative_actual(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
     """Replace ``cumulative_actual_usd`` by the running total of cleaned actual spend."""
-    return df.withColumn("cumulative_actual_usd", _running_total("actual_daily_spend_usd", key))
+    order = accumulation_order(df.columns)
+    return df.withColumn("cumulative_actual_usd", _running_total("actual_daily_spend_usd", key, order))
 
 
 def cumulative_planned(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
     """Replace ``cumulative_planned_usd`` by the running total of planned spend."""
-    return df.withColumn("cumulative_planned_usd", _running_total("planned_daily_spend_usd", key))
+    order = accumulation_order(df.columns)
+    return df.withColumn("cumulative_planned_usd", _running_total("planned_daily_spend_usd", key, order))
 
 
 def project_rollup(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
@@ -61,13 +70,14 @@ def accumulate_and_enrich(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
     expressions of one level together, in two passes over each project's rows.
     """
     w = project_window(key)
+    order = accumulation_order(df.columns)
     return df.withColumns({
-        "cumulative_actual_usd": _running_total("actual_daily_spend_usd", key),
-        "cumulative_planned_usd": _running_total("planned_daily_spend_usd", key),
+        "cumulative_actual_usd": _running_total("actual_daily_spend_usd", key, order),
+        "cumulative_planned_usd": _running_total("planned_daily_spend_usd", key, order),
         "project_start_date": F.min("date").over(w),
         "project_end_date": F.max("date").over(w),
         "total_planned_usd": money_sum("planned_daily_spend_usd", over=w),
-        ROW_SEQ: F.row_number().over(Window.partitionBy(key).orderBy(*ROW_ORDER)),
+        ROW_SEQ: F.row_number().over(Window.partitionBy(key).orderBy(*order)),
     })
 
 

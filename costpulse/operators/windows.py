@@ -16,6 +16,16 @@ from pyspark.sql import Window, WindowSpec
 PROJECT_KEY = "project_id"
 # Rows of a project are taken by day, then by arrival time.
 ROW_ORDER = ("date", "received_at")
+# Raw content of a row, as a struct, used to order rows that arrive for the same
+# day at the same time but differ: any order is allowed for them, and a fixed
+# one makes running totals independent of partitioning and input order.
+TIE_BREAK = "_tie_break"
+# Raw columns that make up the tie-break, in this order.
+TIE_BREAK_COLUMNS = (
+    "client", "region", "fleet_size", "deployment_status", "planned_daily_spend_usd",
+    "actual_daily_spend_usd", "hw_cost_actual_usd", "hw_cost_planned_usd", "labor_hours",
+    "shipping_delay_days", "cumulative_planned_usd", "cumulative_actual_usd", "is_spike_day",
+)
 # Position of a row in its project's accumulation order (1, 2, ...). Exact
 # copies of a day tie on date and arrival time but get different running
 # totals; this column says which copy came first. It travels with the rows
@@ -37,6 +47,11 @@ def project_window(key: str = PROJECT_KEY) -> WindowSpec:
     return Window.partitionBy(key)
 
 
+def accumulation_order(columns) -> list[str]:
+    """Date, arrival, then the raw-content tie-break when the rows carry it."""
+    return [*ROW_ORDER, TIE_BREAK] if TIE_BREAK in columns else list(ROW_ORDER)
+
+
 def running_window(key: str = PROJECT_KEY, order: Sequence[str] = ROW_ORDER) -> WindowSpec:
     """From the project's first row up to and including the current row."""
     return (

@@ -92,7 +92,8 @@ def cap_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_project_date(spark: SparkSession, folder: str) -> DataFrame:
     rows = clean_rows(spark, folder).select(*ROW_ID, "actual_daily_spend_usd")
-    return with_global_position(rows, ROW_ID, "position").select(
+    order = [*ROW_ID, "actual_daily_spend_usd"]
+    return with_global_position(rows, order, "position").select(
         *ROW_ID, "actual_daily_spend_usd", "position")
 
 

@@ -58,6 +58,13 @@ SUMMARY_KPI_COLS = [
     "is_warning_overrun",
 ]
 ROW_ID = "project_id, date, received_at"
+# Raw columns that order rows arriving for the same day at the same time.
+TIE_BREAK_COLS = [
+    "client", "region", "fleet_size", "deployment_status", P, A, H, "hw_cost_planned_usd", L, D,
+    "cumulative_planned_usd", "cumulative_actual_usd", "is_spike_day",
+]
+TIE_BREAK_SELECT = ", ".join(f"{c} AS _tb{i}" for i, c in enumerate(TIE_BREAK_COLS))
+TIE_BREAK_ORDER = ", ".join(f"_tb{i} ASC NULLS FIRST" for i in range(len(TIE_BREAK_COLS)))
 
 
 def _nan_free(c: str) -> str:
@@ -79,7 +86,8 @@ FACT_CTES = f"""
 parsed AS (
   SELECT * REPLACE (
     CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-         THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date)
+         THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date),
+    {TIE_BREAK_SELECT}
   FROM telemetry
 ),
 valid AS (
@@ -107,7 +115,8 @@ clean AS (
          is_spike_day, received_at,
          strftime(date, '%Y-%m') AS month, CAST(weekofyear(date) AS INTEGER) AS week,
          dayname(date) AS day_of_week, isodow(date) >= 6 AS is_weekend,
-         {_rnd(f'{A} - {P}', 2)} AS daily_spend_variance_usd
+         {_rnd(f'{A} - {P}', 2)} AS daily_spend_variance_usd,
+         {", ".join(f"_tb{i}" for i in range(len(TIE_BREAK_COLS)))}
   FROM capped
 ),
 accumulated AS (
@@ -119,7 +128,7 @@ accumulated AS (
     row_number() OVER r AS _row_seq
   FROM clean
   WINDOW p AS (PARTITION BY project_id),
-         r AS (PARTITION BY project_id ORDER BY date, received_at
+         r AS (PARTITION BY project_id ORDER BY date, received_at, {TIE_BREAK_ORDER}
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
 spans AS (
@@ -270,8 +279,8 @@ def oracle_queries() -> dict[str, str]:
         "cap_outliers": _fact_query(f"SELECT {ROW_ID}, {A}, {H} FROM capped"),
         "clean": CLEAN_SQL,
         "sort_project_date": _fact_query(
-            f"SELECT {ROW_ID}, {A}, CAST(row_number() OVER (ORDER BY project_id, date, received_at) AS BIGINT) "
-            "AS position FROM clean"),
+            f"SELECT {ROW_ID}, {A}, CAST(row_number() OVER (ORDER BY project_id, date, received_at, {A} NULLS FIRST) "
+            "AS BIGINT) AS position FROM clean"),
         "cumulative_actual": _fact_query(f"SELECT {ROW_ID}, {A}, cumulative_actual_usd FROM clean_master"),
         "cumulative_planned": _fact_query(f"SELECT {ROW_ID}, {P}, cumulative_planned_usd FROM clean_master"),
         "project_rollup": PROJECT_ROLLUP_SQL,
