@@ -12,11 +12,12 @@ def parse_iso_day(c: Column | str) -> Column:
     """Parse strict ``yyyy-MM-dd`` text into a date; anything else becomes NULL.
 
     The shape check rejects one-digit months and days, other separators, padding
-    and a trailing time before the parser runs; ``try_to_date`` then rejects days
-    that do not exist, such as 2024-02-30. It never raises under ANSI mode.
+    and a trailing time; the cast then rejects days that do not exist, such as
+    2024-02-30, and never raises under ANSI mode. A cast is several times
+    cheaper than a pattern-based ``to_date``, which matters on the scan.
     """
     x = F.col(c) if isinstance(c, str) else c
-    return F.when(x.rlike(ISO_DAY_PATTERN), F.try_to_date(x, "yyyy-MM-dd"))
+    return F.when(x.rlike(ISO_DAY_PATTERN), x.try_cast("date"))
 
 
 def month_text(d: Column | str) -> Column:

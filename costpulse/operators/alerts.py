@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costpulse.functions.numeric import rnd
+from costpulse.operators.ordering import sorted_result
 from costpulse.operators.windows import ROW_ORDER, pick_order
 from costpulse.sources import schemas
 
@@ -46,13 +47,13 @@ def first_non_null(c: str, order: Sequence[str] = ROW_ORDER) -> Column:
     value reproduces a per-column "first non-missing" pick. It is an ordinary
     partial aggregate: no sort and no buffering of a group's rows.
     """
-    key = F.struct(*[F.col(o) for o in order])
+    key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
     return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), key))
 
 
 def last_non_null(c: str, order: Sequence[str] = ROW_ORDER) -> Column:
     """Value of ``c`` on the latest row (by ``order``) where ``c`` is not NULL."""
-    key = F.struct(*[F.col(o) for o in order])
+    key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), key))
 
 
@@ -101,7 +102,7 @@ def union_alerts(critical: DataFrame, warning: DataFrame) -> DataFrame:
 
 def order_alerts(alerts: DataFrame) -> DataFrame:
     """All critical alerts, then all warnings, each by project."""
-    return alerts.orderBy(F.col("alert_type").asc(), F.col("project_id").asc())
+    return sorted_result(alerts, F.col("alert_type").asc(), F.col("project_id").asc())
 
 
 def alert_log(fact: DataFrame) -> DataFrame:

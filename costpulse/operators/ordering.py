@@ -25,6 +25,19 @@ _INDEX_BITS = 33
 MAX_PARTITIONS = 100_000
 
 
+def sorted_result(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Globally sort a small, already aggregated result.
+
+    A range-partitioned sort samples its input in a separate job. Placed
+    directly after window or aggregate stages, that sample would run those
+    stages a second time; a round-robin exchange in front of the sort makes the
+    sample read the exchange output instead. The exchange moves only the
+    aggregated rows.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(1, n)).orderBy(*keys)
+
+
 def with_global_position(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -42,7 +55,8 @@ def with_global_position(
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = max(1, min(n, MAX_PARTITIONS))
     numbered = (
-        df.repartitionByRange(n, *keys)
+        df.repartition(n)
+        .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_gp_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -147,6 +147,27 @@ def distinct_regions(clean: DataFrame) -> DataFrame:
     return clean.agg(F.sort_array(F.collect_set("region")).alias("regions"))
 
 
+def run_counts_from_fact(fact: DataFrame) -> DataFrame:
+    """The counts a run reports, derived in one pass over the fact.
+
+    The alert log has one row per project and breached level and the summary
+    one row per project, so their sizes follow from per-project flags.
+    """
+    per_project = fact.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.bool_or("is_critical_overrun").cast("bigint").alias("_crit"),
+        F.bool_or("is_warning_overrun").cast("bigint").alias("_warn"),
+    )
+    z = F.lit(0).cast("bigint")
+    return per_project.agg(
+        F.coalesce(F.sum("_crit"), z).cast("bigint").alias("critical_projects"),
+        F.coalesce(F.sum("_warn"), z).cast("bigint").alias("warning_projects"),
+        F.coalesce(F.sum("_rows"), z).cast("bigint").alias("fact_rows"),
+        F.coalesce(F.sum("_crit") + F.sum("_warn"), z).cast("bigint").alias("alert_rows"),
+        F.count(F.lit(1)).alias("summary_rows"),
+    )
+
+
 def run_counts(fact: DataFrame, alerts: DataFrame, summary: DataFrame) -> DataFrame:
     """Projects breaching each level and the row count of each export, as one row.
 

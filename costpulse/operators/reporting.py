@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costpulse.functions.numeric import micro_sum, micro_to_cents, money_sum, rnd, to_micro
-from costpulse.operators.alerts import CRITICAL, WARNING
+from costpulse.operators.alerts import CRITICAL, WARNING, last_non_null
 from costpulse.operators.summary import STATUS_CRITICAL, STATUS_WARNING
+from costpulse.operators.windows import pick_order
 
 
 def _measure(df: DataFrame, aggs: list[Column], where: Column | None, by: Sequence[str]) -> DataFrame:
@@ -248,47 +249,51 @@ def project_slice(fact: DataFrame, chosen: DataFrame | Sequence[str], column: st
     return fact.filter(F.col(column).isin(list(chosen)))
 
 
-def project_measures(fact: DataFrame, alerts: DataFrame, summary: DataFrame) -> DataFrame:
-    """Per project: exact spend totals, critical alert count and summary health.
+def project_measures(fact: DataFrame) -> DataFrame:
+    """Per project, in one aggregate over the fact: exact spend, alert counts, latest health.
 
-    Each input is first reduced to one row per project, then the three are
-    stacked and combined by one more aggregate on ``project_id``.
+    A project has one critical alert when it has any critical day, and likewise
+    for warnings, so the alert counts come straight from the flags; the health
+    is the summary's (last known value). On a fact partitioned by project this
+    is a single pass with no shuffle.
     """
-    null_m = F.lit(None).cast("decimal(38,0)")
-    null_d = F.lit(None).cast("double")
+    order = pick_order(fact.columns)
+    return fact.groupBy("project_id").agg(
+        micro_sum("actual_daily_spend_usd").cast("decimal(38,0)").alias("actual_micro"),
+        micro_sum("planned_daily_spend_usd").cast("decimal(38,0)").alias("planned_micro"),
+        F.bool_or("is_critical_overrun").cast("bigint").alias("critical_alerts"),
+        F.bool_or("is_warning_overrun").cast("bigint").alias("warnings"),
+        last_non_null("health_score", order).alias("health_score"),
+    )
+
+
+def cards_from_measures(measures: DataFrame) -> DataFrame:
+    """The four headline cards from per-project measures."""
     zero = F.lit(0).cast("bigint")
-    f = fact.groupBy("project_id").agg(
-        micro_sum("actual_daily_spend_usd").cast("decimal(38,0)").alias("_actual"),
-        micro_sum("planned_daily_spend_usd").cast("decimal(38,0)").alias("_planned"),
-    ).select("project_id", "_actual", "_planned", zero.alias("_crit"), null_d.alias("_health"),
-             F.lit(True).alias("_in_fact"))
-    a = alerts.groupBy("project_id").agg(
-        F.count_if(F.col("alert_type") == F.lit(CRITICAL)).alias("_crit")
-    ).select("project_id", null_m.alias("_actual"), null_m.alias("_planned"), "_crit",
-             null_d.alias("_health"), F.lit(False).alias("_in_fact"))
-    s = summary.select("project_id", null_m.alias("_actual"), null_m.alias("_planned"), zero.alias("_crit"),
-                       F.col("health_score").cast("double").alias("_health"), F.lit(False).alias("_in_fact"))
-    return f.unionByName(a).unionByName(s).groupBy("project_id").agg(
-        F.sum("_actual").alias("actual_micro"),
-        F.sum("_planned").alias("planned_micro"),
-        F.sum("_crit").alias("critical_alerts"),
-        F.max("_health").alias("health_score"),
-        F.bool_or("_in_fact").alias("in_fact"),
+    return measures.agg(
+        F.coalesce(F.sum("critical_alerts"), zero).cast("bigint").alias("critical_alerts"),
+        F.coalesce(F.sum("warnings"), zero).cast("bigint").alias("warnings"),
+        rnd(micro_to_cents(F.sum("actual_micro")) - micro_to_cents(F.sum("planned_micro")), 2)
+        .alias("budget_variance_usd"),
+        F.avg("health_score").alias("avg_health_score"),
     )
 
 
-def watchlist_portfolio(
-    watchlists: DataFrame, fact: DataFrame, alerts: DataFrame, summary: DataFrame
-) -> DataFrame:
+def kpi_cards_from_fact(fact: DataFrame) -> DataFrame:
+    """The headline cards computed in one pass over the fact (same values as ``kpi_cards``)."""
+    return cards_from_measures(project_measures(fact))
+
+
+def watchlist_portfolio(watchlists: DataFrame, fact: DataFrame) -> DataFrame:
     """Per watchlist: matched projects, their spend, burn rate, critical alerts, mean health.
 
     Matching is exact. Distinct (watchlist, project) pairs are joined to the
-    per-project measures, never to fact rows. A watchlist with no match still
+    per-project measures (one row per project), never to fact rows. A watchlist with no match still
     appears, with 0 projects and alerts and NULL spend.
     """
     lists = watchlists.groupBy("watchlist_id").agg(F.min("watchlist_name").alias("watchlist_name"))
     pairs = watchlists.select("watchlist_id", "project_id").filter(F.col("project_id").isNotNull()).distinct()
-    measures = project_measures(fact, alerts, summary).filter(F.col("in_fact"))
+    measures = project_measures(fact)
     matched = pairs.join(measures, "project_id", "inner")
     per_list = matched.groupBy("watchlist_id").agg(
         F.count(F.lit(1)).alias("projects"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costpulse.functions.numeric import rnd
 from costpulse.operators.alerts import last_non_null
+from costpulse.operators.ordering import sorted_result
 from costpulse.operators.windows import ROW_SEQ, pick_order
 from costpulse.sources.schemas import SUMMARY_KPI_COLUMNS
 
@@ -58,7 +59,7 @@ def status_flag(df: DataFrame) -> DataFrame:
 
 def rank_by_overrun(summary: DataFrame) -> DataFrame:
     """Worst overrun first, unknown overrun last, ties by project."""
-    return summary.orderBy(F.col("overrun_pct").desc_nulls_last(), F.col("project_id").asc())
+    return sorted_result(summary, F.col("overrun_pct").desc_nulls_last(), F.col("project_id").asc())
 
 
 def executive_summary(fact: DataFrame) -> DataFrame:

@@ -34,8 +34,13 @@ ROW_SEQ = "_row_seq"
 
 
 def pick_order(columns) -> list[str]:
-    """Ordering for first/last picks: date, arrival, then accumulation position if known."""
-    return [*ROW_ORDER, ROW_SEQ] if ROW_SEQ in columns else list(ROW_ORDER)
+    """Ordering for first/last picks within a project.
+
+    The accumulation position alone already follows date, then arrival, so
+    when rows carry it a single integer orders them; otherwise date and
+    arrival time do.
+    """
+    return [ROW_SEQ] if ROW_SEQ in columns else list(ROW_ORDER)
 
 
 def project_window(key: str = PROJECT_KEY) -> WindowSpec:

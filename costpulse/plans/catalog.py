@@ -265,8 +265,7 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
-    fact = fact_rows(spark, folder)
-    return quality.run_counts(fact, alert_ops.alert_log(fact), summary.executive_summary(fact))
+    return quality.run_counts_from_fact(fact_rows(spark, folder))
 
 
 # ---------------------------------------------------------------- dashboard
@@ -300,8 +299,7 @@ def avg_health_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
-    fact = fact_rows(spark, folder)
-    return reporting.kpi_cards(fact, alert_ops.alert_log(fact), summary.executive_summary(fact))
+    return reporting.kpi_cards_from_fact(fact_rows(spark, folder))
 
 
 def kpi_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,9 +359,7 @@ def project_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watchlist_portfolio(spark: SparkSession, folder: str) -> DataFrame:
-    fact = fact_rows(spark, folder)
-    return reporting.watchlist_portfolio(
-        tables.read_watchlists(spark, folder), fact, alert_ops.alert_log(fact), summary.executive_summary(fact))
+    return reporting.watchlist_portfolio(tables.read_watchlists(spark, folder), fact_rows(spark, folder))
 
 
 def portfolio_measures_by_region(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from costpulse.functions.numeric import micro_sum, micro_to_cents, rnd
 from costpulse.operators import alerts as alert_ops
-from costpulse.operators import summary as summary_ops
+from costpulse.operators import reporting
 from costpulse.operators.windows import PROJECT_KEY
 from costpulse.plans.incremental import store_raw, stored_raw
 from costpulse.plans.pipeline import clean_master, daily_fact
@@ -112,23 +111,7 @@ CARD_STATE = schemas._schema(
 
 def project_card_contributions(fact: DataFrame) -> DataFrame:
     """Each project's share of the headline cards: alert counts, exact spend, latest health."""
-    alerts = alert_ops.alert_log(fact)
-    health = summary_ops.executive_summary(fact).select("project_id", "health_score")
-    spend = fact.groupBy("project_id").agg(
-        micro_sum("actual_daily_spend_usd").cast("decimal(38,0)").alias("actual_micro"),
-        micro_sum("planned_daily_spend_usd").cast("decimal(38,0)").alias("planned_micro"),
-    )
-    counts = alerts.groupBy("project_id").agg(
-        F.count_if(F.col("alert_type") == F.lit(alert_ops.CRITICAL)).alias("critical_alerts"),
-        F.count_if(F.col("alert_type") == F.lit(alert_ops.WARNING)).alias("warnings"),
-    )
-    zero = F.lit(0).cast("bigint")
-    return spend.join(counts, "project_id", "left").join(health, "project_id", "left").select(
-        "project_id",
-        F.coalesce(F.col("critical_alerts"), zero).alias("critical_alerts"),
-        F.coalesce(F.col("warnings"), zero).alias("warnings"),
-        "actual_micro", "planned_micro", "health_score",
-    )
+    return reporting.project_measures(fact).select(*CARD_STATE.fieldNames())
 
 
 def kpi_card_stream(state_dir: str) -> ProjectResultStream:
@@ -138,14 +121,7 @@ def kpi_card_stream(state_dir: str) -> ProjectResultStream:
 
 def cards_from_contributions(state: DataFrame) -> DataFrame:
     """The four headline cards from the per-project contributions."""
-    zero = F.lit(0).cast("bigint")
-    return state.agg(
-        F.coalesce(F.sum("critical_alerts"), zero).cast("bigint").alias("critical_alerts"),
-        F.coalesce(F.sum("warnings"), zero).cast("bigint").alias("warnings"),
-        rnd(micro_to_cents(F.sum("actual_micro")) - micro_to_cents(F.sum("planned_micro")), 2)
-        .alias("budget_variance_usd"),
-        F.avg("health_score").alias("avg_health_score"),
-    )
+    return reporting.cards_from_measures(state)
 
 
 def telemetry_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
