@@ -63,6 +63,7 @@ def impute_group_median(
     df: DataFrame,
     columns: Sequence[str] = FILLED_COLUMNS,
     key: str = PROJECT_KEY,
+    extra_nan_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Fill NULLs with the exact median of the same project's non-NULL values.
 
@@ -71,7 +72,7 @@ def impute_group_median(
     Non-NULL values are unchanged.
     """
     w = project_window(key)
-    df = _numeric_inputs(df, columns)
+    df = _numeric_inputs(df, [*columns, *extra_nan_columns])
     return df.withColumns(
         {c: F.coalesce(F.col(c), rnd(F.median(c).over(w), STAT_PLACES)) for c in columns}
     )
@@ -111,30 +112,42 @@ def cap_outliers(
     return df.withColumns(stats).withColumns(out).drop(*stats)
 
 
-def normalize_text(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """Strip Unicode white space from the text columns and upper-case ``region``."""
+def text_columns(columns: Sequence[str] = TEXT_COLUMNS) -> dict:
+    """Stripped text columns, ``region`` also upper-cased."""
     out = {c: strip_ws(c) for c in columns}
     if "region" in out:
         out["region"] = F.upper(out["region"])
-    return df.withColumns(out)
+    return out
 
 
-def calendar_features(df: DataFrame, column: str = "date") -> DataFrame:
-    """Add ``month`` (yyyy-MM), ISO ``week``, English ``day_of_week`` and ``is_weekend``."""
-    return df.withColumns({
+def calendar_columns(column: str = "date") -> dict:
+    """``month`` (yyyy-MM), ISO ``week``, English ``day_of_week`` and ``is_weekend``."""
+    return {
         "month": month_text(column),
         "week": iso_week(column),
         "day_of_week": day_name(column),
         "is_weekend": is_weekend(column),
-    })
+    }
+
+
+def variance_column() -> dict:
+    """Cleaned actual minus planned spend, rounded half to even at 2 places."""
+    return {"daily_spend_variance_usd": rnd(F.col("actual_daily_spend_usd") - F.col("planned_daily_spend_usd"), 2)}
+
+
+def normalize_text(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """Strip Unicode white space from the text columns and upper-case ``region``."""
+    return df.withColumns(text_columns(columns))
+
+
+def calendar_features(df: DataFrame, column: str = "date") -> DataFrame:
+    """Add ``month`` (yyyy-MM), ISO ``week``, English ``day_of_week`` and ``is_weekend``."""
+    return df.withColumns(calendar_columns(column))
 
 
 def daily_variance(df: DataFrame) -> DataFrame:
     """Cleaned actual minus planned spend, rounded half to even at 2 places."""
-    return df.withColumn(
-        "daily_spend_variance_usd",
-        rnd(F.col("actual_daily_spend_usd") - F.col("planned_daily_spend_usd"), 2),
-    )
+    return df.withColumns(variance_column())
 
 
 def clean(df: DataFrame, key: str = PROJECT_KEY, symmetric_caps: bool = False) -> DataFrame:
@@ -145,13 +158,7 @@ def clean(df: DataFrame, key: str = PROJECT_KEY, symmetric_caps: bool = False) -
     columns. Repeated rows all stay; planned spend is never filled; the raw
     cumulative columns pass through unchanged.
     """
-    return (
-        df.transform(drop_invalid_dates)
-        .transform(lambda d: sort_project_date(d, key))
-        .withColumn("planned_daily_spend_usd", nan_to_null("planned_daily_spend_usd"))
-        .transform(lambda d: impute_group_median(d, key=key))
-        .transform(lambda d: cap_outliers(d, key=key, symmetric=symmetric_caps))
-        .transform(normalize_text)
-        .transform(calendar_features)
-        .transform(daily_variance)
-    )
+    sorted_rows = sort_project_date(drop_invalid_dates(df), key)
+    filled = impute_group_median(sorted_rows, key=key, extra_nan_columns=["planned_daily_spend_usd"])
+    capped = cap_outliers(filled, key=key, symmetric=symmetric_caps)
+    return capped.withColumns({**text_columns(), **calendar_columns(), **variance_column()})

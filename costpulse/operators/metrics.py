@@ -70,17 +70,32 @@ def health_score(df: DataFrame) -> DataFrame:
     return df.withColumn("health_score", rnd(score, 1))
 
 
+def metric_columns(critical: float = CRITICAL_THRESHOLD, warning: float = WARNING_THRESHOLD) -> dict:
+    """The seven score columns as expressions over the clean columns.
+
+    Same definitions as the single-column operators above, built as one
+    projection so the plan is analysed once rather than once per column.
+    """
+    burn = rnd(F.try_divide(F.col("cumulative_actual_usd"), F.col("cumulative_planned_usd")), 4)
+    over = rnd(burn - F.lit(1.0), 4)
+    forecast = rnd(F.try_divide(F.col("cumulative_actual_usd"), F.col("pct_timeline_elapsed")), 2)
+    overrun_penalty = clip(over * F.lit(300.0), 0.0, 60.0)
+    delay_penalty = clip(F.col("shipping_delay_days") * F.lit(2.0), None, 20.0)
+    return {
+        "burn_rate_pct": burn,
+        "overrun_pct": over,
+        "is_critical_overrun": F.coalesce(over > F.lit(critical), F.lit(False)),
+        "is_warning_overrun": F.coalesce((over > F.lit(warning)) & (over <= F.lit(critical)), F.lit(False)),
+        "projected_final_spend_usd": forecast,
+        "projected_overrun_usd": rnd(forecast - F.col("total_planned_usd"), 2),
+        "health_score": rnd(clip(F.lit(100.0) - overrun_penalty - delay_penalty, 0.0, None), 1),
+    }
+
+
 def burn_metrics(
     df: DataFrame,
     critical: float = CRITICAL_THRESHOLD,
     warning: float = WARNING_THRESHOLD,
 ) -> DataFrame:
     """Add burn rate, overrun, flags, forecast, projected overrun and health."""
-    return (
-        df.transform(burn_rate)
-        .transform(overrun)
-        .transform(lambda d: overrun_flags(d, critical, warning))
-        .transform(projected_final_spend)
-        .transform(projected_overrun)
-        .transform(health_score)
-    )
+    return df.withColumns(metric_columns(critical, warning))

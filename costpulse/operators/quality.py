@@ -199,3 +199,23 @@ def run_counts(fact: DataFrame, alerts: DataFrame, summary: DataFrame) -> DataFr
         F.coalesce(F.sum("_alert"), z).alias("alert_rows"),
         F.coalesce(F.sum("_summary"), z).alias("summary_rows"),
     )
+
+
+def arrival_latency(raw: DataFrame, late_after_days: int = 2, key: str = PROJECT_KEY) -> DataFrame:
+    """Per project: how promptly telemetry arrives after the day it reports.
+
+    ``lag_days`` is whole days from the reported day to ``received_at``; a row
+    is late when it arrives more than ``late_after_days`` days after its day.
+    Rows without a real date are counted but have no lag. A partial aggregate,
+    so a project or client with many rows is combined inside each task.
+    """
+    day = parse_iso_day("date")
+    lag = F.datediff(F.to_date("received_at"), day)
+    return raw.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(day).alias("dated_rows"),
+        F.count_if(lag > F.lit(late_after_days)).alias("late_rows"),
+        F.max(lag).alias("max_lag_days"),
+        F.try_divide(F.count_if(lag > F.lit(late_after_days)).cast("double"), F.count(day).cast("double"))
+        .alias("late_share"),
+    )

@@ -338,3 +338,23 @@ def client_exposure(summary: DataFrame) -> DataFrame:
         money_sum("cumulative_planned_usd").alias("cumulative_planned_usd"),
         F.avg("health_score").alias("avg_health_score"),
     )
+
+
+def stage_spend(fact: DataFrame) -> DataFrame:
+    """Planned and actual spend per project and reported lifecycle stage.
+
+    Shows in which stage a project's overrun accrues: days reported, first and
+    last day, exact spend totals and the stage's own burn (actual over planned,
+    minus one; NULL on a zero plan). Grouping by project and stage reuses the
+    fact's project partitioning.
+    """
+    actual = micro_sum("actual_daily_spend_usd")
+    planned = micro_sum("planned_daily_spend_usd")
+    return fact.groupBy("project_id", "deployment_status").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        micro_to_cents(planned).alias("planned_usd"),
+        micro_to_cents(actual).alias("actual_usd"),
+        _burn(actual, planned).alias("stage_burn_rate"),
+    )

@@ -62,7 +62,7 @@ def enrich_project_meta(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
     })
 
 
-def accumulate_and_enrich(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
+def accumulate_and_enrich(df: DataFrame, key: str = PROJECT_KEY, with_progress: bool = False) -> DataFrame:
     """Running totals and the project rollup in one projection.
 
     Same result as ``cumulative_actual``, ``cumulative_planned`` and
@@ -71,7 +71,7 @@ def accumulate_and_enrich(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
     """
     w = project_window(key)
     order = accumulation_order(df.columns)
-    return df.withColumns({
+    out = df.withColumns({
         "cumulative_actual_usd": _running_total("actual_daily_spend_usd", key, order),
         "cumulative_planned_usd": _running_total("planned_daily_spend_usd", key, order),
         "project_start_date": F.min("date").over(w),
@@ -79,6 +79,7 @@ def accumulate_and_enrich(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
         "total_planned_usd": money_sum("planned_daily_spend_usd", over=w),
         ROW_SEQ: F.row_number().over(Window.partitionBy(key).orderBy(*order)),
     })
+    return timeline_progress(out) if with_progress else out
 
 
 def accumulation_sequence(df: DataFrame, key: str = PROJECT_KEY) -> DataFrame:

@@ -366,6 +366,14 @@ def portfolio_measures_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.portfolio_measures_by_region(fact_rows(spark, folder))
 
 
+def stage_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.stage_spend(fact_rows(spark, folder))
+
+
+def arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.arrival_latency(raw_telemetry(spark, folder))
+
+
 def client_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.client_exposure(summary_rows(spark, folder))
 

@@ -30,11 +30,9 @@ def clean_master(raw: DataFrame, key: str = PROJECT_KEY, keep_sequence: bool = F
     first/last picks (see ``windows.ROW_SEQ``).
     """
     extra = [ROW_SEQ] if keep_sequence else []
-    return (
-        raw.transform(lambda d: cleaning.clean(d, key=key))
-        .transform(lambda d: timeline.accumulate_and_enrich(d, key=key))
-        .transform(timeline.timeline_progress)
-        .select(*schemas.CLEAN_MASTER.fieldNames(), *extra)
+    clean = cleaning.clean(raw, key=key)
+    return timeline.accumulate_and_enrich(clean, key=key, with_progress=True).select(
+        *schemas.CLEAN_MASTER.fieldNames(), *extra
     )
 
 

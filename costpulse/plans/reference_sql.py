@@ -457,6 +457,20 @@ LEFT JOIN (
             "FROM project_plans p JOIN (SELECT project_id, min(date) AS project_start_date, "
             "max(date) AS project_end_date FROM valid GROUP BY project_id) r USING (project_id)"),
     }
+    q["stage_spend"] = _fact_query(
+        f"SELECT project_id, deployment_status, CAST(count(*) AS BIGINT) AS days, min(date) AS first_date, "
+        f"max(date) AS last_date, {planned_total} AS planned_usd, {actual_total} AS actual_usd, "
+        f"{actual_total} / nullif({planned_total}, 0) - 1 AS stage_burn_rate "
+        "FROM fact GROUP BY project_id, deployment_status")
+    day = ("CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+           "THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END")
+    lag = f"date_diff('day', {day}, CAST(received_at AS DATE))"
+    q["arrival_latency"] = (
+        f"SELECT project_id, CAST(count(*) AS BIGINT) AS rows, CAST(count({day}) AS BIGINT) AS dated_rows, "
+        f"CAST(count(*) FILTER (WHERE {lag} > 2) AS BIGINT) AS late_rows, "
+        f"CAST(max({lag}) AS INTEGER) AS max_lag_days, "
+        f"CAST(count(*) FILTER (WHERE {lag} > 2) AS DOUBLE) / nullif(count({day}), 0) AS late_share "
+        "FROM telemetry GROUP BY project_id")
     q["plan_calendar"] = (
         "SELECT project_id, CAST(start_date + CAST(day_offset AS INTEGER) AS DATE) AS date, "
         "CAST(day_offset AS INTEGER) AS day_offset, CAST(day_offset AS DOUBLE) / span AS progress, "

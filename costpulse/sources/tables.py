@@ -36,8 +36,12 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw daily telemetry, 16 columns, ``date`` still as text."""
-    return _conform(spark.read.parquet(table_path(folder, "telemetry")), schemas.RAW_TELEMETRY)
+    """Raw daily telemetry, 16 columns, ``date`` still as text.
+
+    Read with the declared schema, so no file footer is opened to infer one;
+    on a table of many files this saves a listing-and-footer job per query.
+    """
+    return spark.read.schema(schemas.RAW_TELEMETRY).parquet(table_path(folder, "telemetry"))
 
 
 def read_project_plans(spark: SparkSession, folder: str) -> DataFrame:
