@@ -77,7 +77,7 @@ def accumulate_and_enrich(df: DataFrame, key: str = PROJECT_KEY, with_progress:
         "project_start_date": F.min("date").over(w),
         "project_end_date": F.max("date").over(w),
         "total_planned_usd": money_sum("planned_daily_spend_usd", over=w),
-        ROW_SEQ: F.row_number().over(Window.partitionBy(key).orderBy(*order)),
+        ROW_SEQ: F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint"),
     })
     return timeline_progress(out) if with_progress else out
 

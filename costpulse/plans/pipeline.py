@@ -14,26 +14,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costpulse.operators import alerts as alert_ops
-from costpulse.operators import cleaning, metrics, quality, summary, timeline
+from costpulse.operators import cleaning, hot_projects, metrics, quality, summary, timeline
 from costpulse.operators.windows import PROJECT_KEY, ROW_SEQ
 from costpulse.sources import csv_io, schemas
 
 log = logging.getLogger(__name__)
 
 
-def clean_master(raw: DataFrame, key: str = PROJECT_KEY, keep_sequence: bool = False) -> DataFrame:
+def _window_path(raw: DataFrame, key: str) -> DataFrame:
+    clean = cleaning.clean(raw, key=key)
+    return timeline.accumulate_and_enrich(clean, key=key, with_progress=True).select(
+        *schemas.CLEAN_MASTER.fieldNames(), ROW_SEQ
+    )
+
+
+def clean_master(
+    raw: DataFrame,
+    key: str = PROJECT_KEY,
+    keep_sequence: bool = False,
+    hot_project_rows: int | None = hot_projects.DEFAULT_HOT_PROJECT_ROWS,
+) -> DataFrame:
     """Cleaned rows with running totals and the observed project timeline (27 columns).
 
-    Spark plans this as one hash exchange on the project key and one sort; the
-    fill, cap, running-total and timeline windows all reuse that layout.
+    For ordinary projects Spark plans this as one hash exchange on the project
+    key and one sort; the fill, cap, running-total and timeline windows all
+    reuse that layout. Projects with more than ``hot_project_rows`` raw rows are
+    found first by a count that reads only the key column; they take the
+    aggregate-based path of ``hot_projects`` so that no single task has to
+    process them, and the two results are appended. ``None`` skips the check.
     ``keep_sequence`` keeps the hidden accumulation position for later
     first/last picks (see ``windows.ROW_SEQ``).
     """
-    extra = [ROW_SEQ] if keep_sequence else []
-    clean = cleaning.clean(raw, key=key)
-    return timeline.accumulate_and_enrich(clean, key=key, with_progress=True).select(
-        *schemas.CLEAN_MASTER.fieldNames(), *extra
+    cols = [*schemas.CLEAN_MASTER.fieldNames(), *([ROW_SEQ] if keep_sequence else [])]
+    if hot_project_rows is None:
+        return _window_path(raw, key).select(*cols)
+    hot = hot_projects.find_hot_projects(raw, hot_project_rows, key)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return _window_path(raw, key).select(*cols)
+    small = n_hot <= hot_projects.MAX_BROADCAST_PROJECTS
+    ids = F.broadcast(hot) if small else hot
+    ordinary = _window_path(raw.join(ids, key, "left_anti"), key)
+    heavy = hot_projects.clean_master_hot(
+        cleaning.drop_invalid_dates(raw.join(ids, key, "left_semi")), key, small_project_count=small
     )
+    return ordinary.unionByName(heavy).select(*cols)
 
 
 def daily_fact(clean: DataFrame) -> DataFrame:
