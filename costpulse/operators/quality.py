@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costpulse.functions.dates import parse_iso_day
 from costpulse.functions.numeric import money_sum, nan_to_null, rnd
+from costpulse.operators import hot_projects as hp
 from costpulse.operators.cleaning import STAT_PLACES
 from costpulse.operators.windows import PROJECT_KEY, project_window
 from costpulse.sources.schemas import CAPPED_COLUMNS, FILLED_COLUMNS
@@ -56,46 +57,88 @@ def ingest_stats(raw: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
     )
 
 
-def cleaning_audit(raw: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
-    """What cleaning did: rows in and out, dates dropped, values filled and capped.
+_AUDIT_NAMES = {
+    "actual_daily_spend_usd": "actual", "hw_cost_actual_usd": "hw_actual",
+    "labor_hours": "labor_hours", "shipping_delay_days": "delay",
+}
+_AUDIT_FLAGS = [
+    *[f"_was_null_{c}" for c in FILLED_COLUMNS], *FILLED_COLUMNS, *[f"_capped_{c}" for c in CAPPED_COLUMNS], "_w",
+]
 
-    The same window statistics as ``clean`` are evaluated once, with rows that
-    have no real date masked out of them, and everything is counted in a
-    single aggregate over the raw rows.
-    """
+
+def _audit_rows_window(valid: DataFrame, key: str) -> DataFrame:
+    """Per valid row: which values were missing, the filled values, the cap test (window path)."""
     w = project_window(key)
-    valid = F.col("_day").isNotNull()
-    parsed = (
-        raw.withColumn("_day", parse_iso_day("date"))
-        .withColumn("date", F.col("_day"))
-        .withColumns({c: nan_to_null(c) for c in FILLED_COLUMNS})
-    )
-    filled = parsed.withColumns({
-        **{f"_was_null_{c}": F.col(c).isNull() for c in FILLED_COLUMNS},
-        **{c: F.coalesce(F.col(c), rnd(F.median(F.when(valid, F.col(c))).over(w), STAT_PLACES))
-           for c in FILLED_COLUMNS},
-    })
+    rows = valid.withColumns({c: nan_to_null(c) for c in FILLED_COLUMNS})
+    filled = rows.withColumns({f"_was_null_{c}": F.col(c).isNull() for c in FILLED_COLUMNS}).withColumns(
+        {c: F.coalesce(F.col(c), rnd(F.median(c).over(w), STAT_PLACES)) for c in FILLED_COLUMNS})
     capped = {}
     for c in CAPPED_COLUMNS:
-        x = F.when(valid, F.col(c))
-        m = F.avg(x).over(w)
-        sd = F.stddev_samp(x).over(w)
+        m, sd = F.avg(c).over(w), F.stddev_samp(c).over(w)
         capped[f"_capped_{c}"] = F.coalesce(F.abs(F.col(c) - m) > F.lit(3.0) * sd, F.lit(False))
-    marked = filled.withColumns(capped)
-    names = {
-        "actual_daily_spend_usd": "actual", "hw_cost_actual_usd": "hw_actual",
-        "labor_hours": "labor_hours", "shipping_delay_days": "delay",
-    }
-    nulls_left = sum((F.col(c).isNull().cast("bigint") for c in FILLED_COLUMNS), F.lit(0).cast("bigint"))
-    return marked.agg(
+    return filled.withColumns(capped).withColumn("_w", F.lit(1).cast("bigint")).select(*_AUDIT_FLAGS)
+
+
+def _audit_rows_hot(valid: DataFrame, key: str, small: bool) -> DataFrame:
+    """The same flags for very large projects, from copy counts and per-project aggregates."""
+    rows = hp._collapse_copies(valid)
+    with_medians = hp._join_per_project(rows, hp._medians(rows, key), key, small)
+    filled = with_medians.withColumns({f"_was_null_{c}": F.col(c).isNull() for c in FILLED_COLUMNS}).withColumns(
+        {c: F.coalesce(F.col(c), rnd(F.col(f"_median_{c}"), STAT_PLACES)) for c in FILLED_COLUMNS})
+    marked = hp._join_per_project(filled, hp._spread(filled, key, CAPPED_COLUMNS), key, small)
+    return marked.withColumns({
+        f"_capped_{c}": F.coalesce(
+            F.abs(F.col(c) - F.col(f"_mean_{c}")) > F.lit(3.0) * F.col(f"_sd_{c}"), F.lit(False))
+        for c in CAPPED_COLUMNS
+    }).withColumn("_w", F.col(hp.COPIES)).select(*_AUDIT_FLAGS)
+
+
+def cleaning_audit(
+    raw: DataFrame,
+    key: str = PROJECT_KEY,
+    hot_project_rows: int | None = hp.DEFAULT_HOT_PROJECT_ROWS,
+) -> DataFrame:
+    """What cleaning did: rows in and out, dates dropped, values filled and capped.
+
+    The fill and cap tests are those of ``clean``, evaluated once per valid row
+    and counted in one aggregate. As in ``clean_master``, projects with more
+    than ``hot_project_rows`` rows are handled with copy counts and
+    per-project aggregates instead of windows, so no project is processed by a
+    single task. A null is filled when its project has any value in that
+    column; what stays null is counted in ``nulls_left``.
+    """
+    day = parse_iso_day("date")
+    totals = raw.agg(
         F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(~valid).alias("invalid_dates_dropped"),
-        F.count_if(valid).alias("rows_out"),
-        *[F.count_if(valid & F.col(f"_was_null_{c}") & F.col(c).isNotNull()).alias(f"filled_{names[c]}")
+        F.count_if(day.isNull()).alias("invalid_dates_dropped"),
+    )
+    valid = raw.withColumn("date", day).filter(F.col("date").isNotNull())
+    hot = None if hot_project_rows is None else hp.find_hot_projects(raw, hot_project_rows, key)
+    n_hot = 0 if hot is None else hot.count()
+    if n_hot == 0:
+        flags = _audit_rows_window(valid, key)
+    else:
+        small = n_hot <= hp.MAX_BROADCAST_PROJECTS
+        ids = F.broadcast(hot) if small else hot
+        flags = _audit_rows_window(valid.join(ids, key, "left_anti"), key).unionByName(
+            _audit_rows_hot(valid.join(ids, key, "left_semi"), key, small))
+    zero = F.lit(0).cast("bigint")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_w"))), zero).cast("bigint")
+
+    nulls_left = sum((F.col(c).isNull().cast("bigint") for c in FILLED_COLUMNS), zero)
+    counts = flags.agg(
+        F.coalesce(F.sum("_w"), zero).cast("bigint").alias("rows_out"),
+        *[weighted(F.col(f"_was_null_{c}") & F.col(c).isNotNull()).alias(f"filled_{_AUDIT_NAMES[c]}")
           for c in FILLED_COLUMNS],
-        *[F.count_if(valid & F.col(f"_capped_{c}")).alias(f"capped_{names[c]}") for c in CAPPED_COLUMNS],
-        F.coalesce(F.sum(F.when(valid, nulls_left)), F.lit(0).cast("bigint")).cast("bigint").alias("nulls_left"),
+        *[weighted(F.col(f"_capped_{c}")).alias(f"capped_{_AUDIT_NAMES[c]}") for c in CAPPED_COLUMNS],
+        F.coalesce(F.sum(nulls_left * F.col("_w")), zero).cast("bigint").alias("nulls_left"),
     )
+    out = ["rows_in", "invalid_dates_dropped", "rows_out", "filled_actual", "filled_hw_actual",
+           "filled_labor_hours", "filled_delay", "capped_actual", "capped_hw_actual", "nulls_left"]
+    # Two one-row aggregates side by side, stacked and folded rather than cross-joined.
+    return totals.unionByName(counts, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in out])
 
 
 def validation_report(clean: DataFrame) -> DataFrame:

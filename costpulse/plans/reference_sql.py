@@ -457,6 +457,19 @@ LEFT JOIN (
             "FROM project_plans p JOIN (SELECT project_id, min(date) AS project_start_date, "
             "max(date) AS project_end_date FROM valid GROUP BY project_id) r USING (project_id)"),
     }
+    per_project = ", ".join(
+        f"count(*) FILTER (WHERE {c} IS NULL) AS n_{i}, count({c}) AS v_{i}" for i, c in enumerate((A, H, L, D)))
+    q["cleaning_audit"] = _fact_query(f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM telemetry) AS rows_in,
+       (SELECT CAST(count(*) FILTER (WHERE date IS NULL) AS BIGINT) FROM parsed) AS invalid_dates_dropped,
+       (SELECT CAST(count(*) AS BIGINT) FROM valid) AS rows_out,
+       {", ".join(f"CAST(sum(CASE WHEN v_{i} > 0 THEN n_{i} ELSE 0 END) AS BIGINT) AS filled_{n}"
+                  for i, n in enumerate(("actual", "hw_actual", "labor_hours", "delay")))},
+       (SELECT CAST(count(*) FILTER (WHERE abs({A} - _ma) > 3 * _sa) AS BIGINT) FROM spread) AS capped_actual,
+       (SELECT CAST(count(*) FILTER (WHERE abs({H} - _mh) > 3 * _sh) AS BIGINT) FROM spread) AS capped_hw_actual,
+       CAST(coalesce(sum({" + ".join(f"CASE WHEN v_{i} = 0 THEN n_{i} ELSE 0 END" for i in range(4))}), 0)
+            AS BIGINT) AS nulls_left
+FROM (SELECT project_id, {per_project} FROM valid GROUP BY project_id) p""")
     q["stage_spend"] = _fact_query(
         f"SELECT project_id, deployment_status, CAST(count(*) AS BIGINT) AS days, min(date) AS first_date, "
         f"max(date) AS last_date, {planned_total} AS planned_usd, {actual_total} AS actual_usd, "

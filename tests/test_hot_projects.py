@@ -49,3 +49,11 @@ def test_hot_path_matches_on_whole_tables(spark, data_dir, name):
     _compare(pipeline.published(normal), pipeline.published(hot))
     _compare(alerts.alert_log(normal), alerts.alert_log(hot))
     _compare(summary.executive_summary(normal), summary.executive_summary(hot))
+
+
+def test_cleaning_audit_agrees_on_both_paths(spark, data_dir):
+    from costpulse.operators import quality
+
+    raw = tables.read_telemetry(spark, os.path.join(data_dir, "odd"))
+    assert (quality.cleaning_audit(raw, hot_project_rows=None).first()
+            == quality.cleaning_audit(raw, hot_project_rows=0).first())
