@@ -358,3 +358,45 @@ def stage_spend(fact: DataFrame) -> DataFrame:
         micro_to_cents(actual).alias("actual_usd"),
         _burn(actual, planned).alias("stage_burn_rate"),
     )
+
+
+def weekly_health_trend(fact: DataFrame) -> DataFrame:
+    """Per project and ISO week (starting Monday): days reported, spend, and the week's last
+    known overrun and health score, for a trend line.
+
+    Grouping by project and week reuses the fact's project partitioning; the
+    "last known" picks follow the accumulation order, as in the summary.
+    """
+    order = pick_order(fact.columns)
+    return fact.withColumn("week_start", F.date_trunc("week", F.col("date")).cast("date")).groupBy(
+        "project_id", "week_start"
+    ).agg(
+        F.count(F.lit(1)).alias("days"),
+        money_sum("actual_daily_spend_usd").alias("actual_usd"),
+        money_sum("planned_daily_spend_usd").alias("planned_usd"),
+        last_non_null("overrun_pct", order).alias("overrun_pct"),
+        last_non_null("health_score", order).alias("health_score"),
+    )
+
+
+def plan_vs_actual_daily(calendar: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each planned day's running budget beside what the project actually reported that day.
+
+    The fact is first reduced to one row per (project, day): the day's actual
+    spend and the cumulative actual at the end of the day. Planned days are
+    then left-joined on (project, day), a key that spreads a large project
+    over many partitions. ``budget_gap_usd`` is cumulative actual minus the
+    running budget; NULL where nothing was reported that day.
+    """
+    order = pick_order(fact.columns)
+    days = fact.groupBy("project_id", "date").agg(
+        money_sum("actual_daily_spend_usd").alias("day_actual_usd"),
+        last_non_null("cumulative_actual_usd", order).alias("cumulative_actual_usd"),
+    )
+    return calendar.select("project_id", "date", "day_offset", "planned_running_budget").join(
+        days, ["project_id", "date"], "left"
+    ).select(
+        "project_id", "date", "day_offset", "planned_running_budget", "day_actual_usd",
+        "cumulative_actual_usd",
+        rnd(F.col("cumulative_actual_usd") - F.col("planned_running_budget"), 2).alias("budget_gap_usd"),
+    )

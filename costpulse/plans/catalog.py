@@ -370,6 +370,15 @@ def stage_spend(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.stage_spend(fact_rows(spark, folder))
 
 
+def weekly_health_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.weekly_health_trend(fact_rows(spark, folder))
+
+
+def plan_vs_actual_daily(spark: SparkSession, folder: str) -> DataFrame:
+    calendar = planning.plan_calendar(tables.read_project_plans(spark, folder))
+    return reporting.plan_vs_actual_daily(calendar, fact_rows(spark, folder))
+
+
 def arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
     return quality.arrival_latency(raw_telemetry(spark, folder))
 

@@ -491,6 +491,21 @@ FROM (SELECT project_id, {per_project} FROM valid GROUP BY project_id) p""")
         "SELECT project_id, start_date, planned_daily_budget, date_diff('day', start_date, end_date) AS span, "
         "unnest(range(0, date_diff('day', start_date, end_date))) AS day_offset FROM project_plans "
         "WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date > start_date)")
+    q["weekly_health_trend"] = _alert_query(
+        f"SELECT project_id, CAST(date_trunc('week', date) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS days, "
+        f"{actual_total} AS actual_usd, {planned_total} AS planned_usd, "
+        "arg_max(overrun_pct, (date, received_at, _row_seq)) FILTER (WHERE overrun_pct IS NOT NULL) AS overrun_pct, "
+        "arg_max(health_score, (date, received_at, _row_seq)) FILTER (WHERE health_score IS NOT NULL) AS health_score "
+        "FROM fact GROUP BY project_id, CAST(date_trunc('week', date) AS DATE)")
+    q["plan_vs_actual_daily"] = _fact_query(
+        "SELECT c.project_id, c.date, c.day_offset, c.planned_running_budget, d.day_actual_usd, "
+        "d.cumulative_actual_usd, "
+        f"{_rnd('d.cumulative_actual_usd - c.planned_running_budget', 2)} AS budget_gap_usd "
+        "FROM (" + q["plan_calendar"] + ") c LEFT JOIN (SELECT project_id, date, "
+        f"{actual_total} AS day_actual_usd, "
+        "arg_max(cumulative_actual_usd, (date, received_at, _row_seq)) FILTER (WHERE cumulative_actual_usd "
+        "IS NOT NULL) AS cumulative_actual_usd FROM fact GROUP BY project_id, date) d "
+        "USING (project_id, date)")
     q["lifecycle_stage"] = (
         "WITH cal AS (" + q["plan_calendar"] + ") SELECT c.project_id, c.date, c.progress, "
         "coalesce((SELECT arg_max(s.stage, s.min_progress) FROM lifecycle_stages s "
