@@ -2,17 +2,22 @@
 
 Medians, caps, end dates and totals span a whole project, so one new row can
 change every row of its project. A refresh therefore recomputes each project
-that received rows, in full, from all of its raw rows, and copies the other
-projects' rows unchanged. Raw rows are kept in an append-only Parquet store,
-one sub-folder per load, so a load that is re-run overwrites only itself.
-Clean tables are written as new versions; nothing is rewritten in place.
+that received rows, in full, from all of its raw rows.
+
+Both the raw store and the clean table are partitioned by a hash bucket of the
+project id. A refresh reads only the raw partitions of the buckets its new rows
+touch (partition pruning), recomputes every project in those buckets, and
+replaces just those bucket partitions of the clean table (dynamic partition
+overwrite); other buckets are neither read nor written. Raw rows are kept per
+load as well, so re-running a load replaces exactly what it wrote.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,30 +27,59 @@ from costpulse.plans.pipeline import clean_master
 from costpulse.sources import schemas
 
 LOAD_COLUMN = "load_id"
+BUCKET_COLUMN = "project_bucket"
+# Number of project buckets; a refresh touches at most this many partitions.
+DEFAULT_BUCKETS = 64
+
+
+def project_bucket(key: str = PROJECT_KEY, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Stable bucket of a project id in ``0 .. buckets - 1``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def raw_store_path(root: str) -> str:
     return os.path.join(root, "raw")
 
 
-def store_raw(rows: DataFrame, root: str, load_id: int) -> None:
+def _dynamic_overwrite(df: DataFrame, path: str, *partition_columns: str) -> None:
+    """Replace only the partitions present in ``df``; a failed job leaves the old ones."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_columns).parquet(path))
+
+
+def store_raw(rows: DataFrame, root: str, load_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write one load of raw rows into the store; re-running a load replaces it."""
-    path = os.path.join(raw_store_path(root), f"{LOAD_COLUMN}={int(load_id)}")
-    rows.select(*schemas.RAW_TELEMETRY.fieldNames()).write.mode("overwrite").parquet(path)
+    out = rows.select(*schemas.RAW_TELEMETRY.fieldNames()).withColumns({
+        BUCKET_COLUMN: project_bucket(buckets=buckets),
+        LOAD_COLUMN: F.lit(int(load_id)).cast("bigint"),
+    })
+    _dynamic_overwrite(out, raw_store_path(root), BUCKET_COLUMN, LOAD_COLUMN)
 
 
-def stored_raw(spark: SparkSession, root: str, up_to_load: int | None = None) -> DataFrame:
-    """All raw rows stored so far, optionally only loads up to ``up_to_load``."""
-    stored = T.StructType(schemas.RAW_TELEMETRY.fields + [T.StructField(LOAD_COLUMN, T.LongType())])
+def touched_buckets(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Buckets that received rows: at most ``buckets`` values, read to the driver."""
+    found = rows.select(project_bucket(buckets=buckets).alias("b")).distinct().collect()
+    return sorted(r["b"] for r in found)
+
+
+def stored_raw(
+    spark: SparkSession, root: str, buckets: list[int] | None = None, up_to_load: int | None = None
+) -> DataFrame:
+    """Raw rows stored so far, pruned to ``buckets`` and loads up to ``up_to_load``."""
+    stored = T.StructType(schemas.RAW_TELEMETRY.fields + [
+        T.StructField(BUCKET_COLUMN, T.IntegerType()), T.StructField(LOAD_COLUMN, T.LongType()),
+    ])
     rows = spark.read.schema(stored).parquet(raw_store_path(root))
+    if buckets is not None:
+        rows = rows.filter(F.col(BUCKET_COLUMN).isin(buckets))
     if up_to_load is not None:
         rows = rows.filter(F.col(LOAD_COLUMN) <= F.lit(int(up_to_load)))
-    return rows.drop(LOAD_COLUMN)
+    return rows.drop(BUCKET_COLUMN, LOAD_COLUMN)
 
 
-def recompute_projects(all_raw: DataFrame, touched: DataFrame, key: str = PROJECT_KEY) -> DataFrame:
-    """The clean table of the touched projects, from all their raw rows."""
-    return clean_master(all_raw.join(touched, key, "left_semi"), key=key)
+def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
+    """The bucketed clean table with its 27 columns."""
+    return spark.read.parquet(table).select(*schemas.CLEAN_MASTER.fieldNames())
 
 
 def refresh_clean_table(
@@ -53,25 +87,25 @@ def refresh_clean_table(
     root: str,
     new_rows: DataFrame,
     load_id: int,
-    previous_table: str | None,
-    out_table: str,
-    key: str = PROJECT_KEY,
+    table: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Store ``new_rows`` and write the refreshed clean table to ``out_table``.
+    """Store ``new_rows`` and bring the clean table at ``table`` up to date.
 
-    Projects with a new row are recomputed from every stored raw row; rows of
-    the other projects are copied from ``previous_table`` (None on the first
-    load). The recomputed rows are validated before anything is written; a
-    failed check raises and leaves ``out_table`` absent. Returns the new table.
+    Every project in a bucket that received rows is recomputed from all its
+    stored raw rows (loads up to ``load_id``); the recomputed rows are
+    validated before anything is written, and a failed check raises and leaves
+    the table as it was. Buckets without new rows are not touched. The first
+    load creates the table. Returns the whole table.
     """
-    store_raw(new_rows, root, load_id)
-    touched = new_rows.select(key).distinct()
-    recomputed = recompute_projects(stored_raw(spark, root, load_id), touched, key)
-    quality.validate(recomputed)
-    if previous_table is not None:
-        kept = spark.read.parquet(previous_table).join(touched, key, "left_anti")
-        table = kept.unionByName(recomputed)
-    else:
-        table = recomputed
-    table.select(*schemas.CLEAN_MASTER.fieldNames()).write.mode("overwrite").parquet(out_table)
-    return spark.read.parquet(out_table)
+    store_raw(new_rows, root, load_id, buckets)
+    hit = touched_buckets(new_rows, buckets)
+    if hit:
+        recomputed = clean_master(stored_raw(spark, root, hit, load_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            quality.validate(recomputed)
+            _dynamic_overwrite(
+                recomputed.withColumn(BUCKET_COLUMN, project_bucket(buckets=buckets)), table, BUCKET_COLUMN)
+        finally:
+            recomputed.unpersist()
+    return read_clean_table(spark, table)

@@ -3,72 +3,56 @@
 Per-project results (alerts, card contributions) depend on statistics over the
 whole project, and ordered windows are not allowed on a stream, so each
 micro-batch is handled with ``foreachBatch``: its rows are appended to a raw
-store, every project it touches is recomputed from all of its stored rows with
-the batch operators, and the result table is upserted by project into a new
-version. The stream's checkpoint records progress; a re-run batch rewrites the
-same raw load and the same version, so a restart gives the same final table.
+store, every project bucket it touches is recomputed from all of its stored
+rows with the batch operators, and those bucket partitions of the result table
+are replaced. The stream's checkpoint records progress; a re-run batch rewrites
+the same raw load and the same partitions, so a restart gives the same final
+table.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from costpulse.operators import alerts as alert_ops
 from costpulse.operators import reporting
 from costpulse.operators.windows import PROJECT_KEY
-from costpulse.plans.incremental import store_raw, stored_raw
+from costpulse.plans.incremental import (
+    BUCKET_COLUMN,
+    DEFAULT_BUCKETS,
+    project_bucket,
+    store_raw,
+    stored_raw,
+    touched_buckets,
+)
 from costpulse.plans.pipeline import clean_master, daily_fact
 from costpulse.sources import schemas
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Version numbers written under ``folder`` (via the Hadoop file system API)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def _version_path(folder: str, version: int) -> str:
-    return os.path.join(folder, f"v={version:012d}")
-
-
-def latest_table(spark: SparkSession, folder: str, schema, below: int | None = None) -> DataFrame | None:
-    """The newest complete version under ``folder`` (optionally older than ``below``)."""
-    versions = [v for v in _versions(spark, folder) if below is None or v < below]
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(_version_path(folder, versions[-1]))
-
-
 class ProjectResultStream:
     """Keeps a table keyed by ``project_id`` current from a telemetry stream.
 
     ``derive`` turns the daily fact of some projects into their rows of the
-    result table. After every micro-batch the newest version under
-    ``state_dir/result`` holds the result over all rows received so far.
+    result table. Raw rows and results are partitioned by project bucket; each
+    micro-batch reads only the raw partitions of the buckets it touches,
+    recomputes every project in them and replaces those result partitions.
+    A marker row (no project) is written for every touched bucket, so a bucket
+    whose results all disappeared is replaced too; readers drop the markers.
     """
 
-    def __init__(self, state_dir: str, derive: Callable[[DataFrame], DataFrame], schema, key: str = PROJECT_KEY):
+    def __init__(self, state_dir: str, derive: Callable[[DataFrame], DataFrame], schema,
+                 key: str = PROJECT_KEY, buckets: int = DEFAULT_BUCKETS):
         self.state_dir = state_dir
         self.derive = derive
         self.schema = schema
         self.key = key
+        self.buckets = buckets
 
     @property
     def result_dir(self) -> str:
@@ -76,15 +60,18 @@ class ProjectResultStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store_raw(batch, self.state_dir, batch_id)
-        touched = batch.select(self.key).distinct()
-        rows = stored_raw(spark, self.state_dir, batch_id).join(touched, self.key, "left_semi")
+        store_raw(batch, self.state_dir, batch_id, self.buckets)
+        hit = touched_buckets(batch, self.buckets)
+        if not hit:
+            return
+        rows = stored_raw(spark, self.state_dir, hit, batch_id)
         fact = daily_fact(clean_master(rows, key=self.key, keep_sequence=True))
-        fresh = self.derive(fact).select(*self.schema.fieldNames())
-        previous = latest_table(spark, self.result_dir, self.schema, below=batch_id)
-        if previous is not None:
-            fresh = previous.join(touched, self.key, "left_anti").unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(_version_path(self.result_dir, batch_id))
+        fresh = self.derive(fact).select(*self.schema.fieldNames()).withColumn(
+            BUCKET_COLUMN, project_bucket(self.key, self.buckets))
+        markers = spark.createDataFrame([(b,) for b in hit], f"{BUCKET_COLUMN} int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields], BUCKET_COLUMN)
+        (fresh.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COLUMN).parquet(self.result_dir))
 
     def start(self, stream: DataFrame, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.process_batch).option(
@@ -94,8 +81,14 @@ class ProjectResultStream:
         return writer.start()
 
     def current(self, spark: SparkSession) -> DataFrame:
-        table = latest_table(spark, self.result_dir, self.schema)
-        return table if table is not None else spark.createDataFrame([], self.schema)
+        """The result over all rows processed so far (empty before the first batch)."""
+        stored = T.StructType(self.schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+        try:
+            table = spark.read.schema(stored).parquet(self.result_dir)
+            table.limit(0).collect()
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)
+        return table.filter(F.col(self.key).isNotNull()).select(*self.schema.fieldNames())
 
 
 def breach_alert_stream(state_dir: str) -> ProjectResultStream:

@@ -28,14 +28,16 @@ def test_incremental_refresh_equals_full_run(spark, scratch_dir):
     cutoff = "2024-01-06 00:00:00"
     first = raw.filter(F.col("received_at") <= F.lit(cutoff).cast("timestamp_ntz"))
     second = raw.filter(F.col("received_at") > F.lit(cutoff).cast("timestamp_ntz"))
-    v1, v2 = os.path.join(scratch_dir, "v1"), os.path.join(scratch_dir, "v2")
-    old = refresh_clean_table(spark, scratch_dir, first, 1, None, v1)
-    new = refresh_clean_table(spark, scratch_dir, second, 2, v1, v2)
-    assert _same(new, pipeline.clean_master(raw))
+    table = os.path.join(scratch_dir, "clean")
+    old = refresh_clean_table(spark, scratch_dir, first, 1, table)
     touched = {r[0] for r in second.select("project_id").distinct().collect()}
-    untouched_old = old.filter(~F.col("project_id").isin(list(touched)))
-    untouched_new = new.filter(~F.col("project_id").isin(list(touched)))
-    assert _same(untouched_old, untouched_new)
+    untouched_before = sorted(tuple(r) for r in old.filter(~F.col("project_id").isin(list(touched))).collect())
+    new = refresh_clean_table(spark, scratch_dir, second, 2, table)
+    assert _same(new, pipeline.clean_master(raw))
+    untouched_after = sorted(tuple(r) for r in new.filter(~F.col("project_id").isin(list(touched))).collect())
+    assert untouched_before == untouched_after
+    again = refresh_clean_table(spark, scratch_dir, second, 2, table)  # re-running a load changes nothing
+    assert _same(again, pipeline.clean_master(raw))
 
 
 def _land(spark, rows, landing, name):
