@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpulse.operators.cleaning import drop_invalid_dates
+from costpulse.operators.windows import TIE_BREAK_COLUMNS
 from costpulse.sources.schemas import RAW_TELEMETRY
 
 DAY_KEY = ("project_id", "date")
@@ -14,13 +15,17 @@ DAY_KEY = ("project_id", "date")
 def latest_per_day(rows: DataFrame, key: tuple[str, ...] = DAY_KEY) -> DataFrame:
     """Keep, for each (project, day), the row that arrived last.
 
-    ``max_by`` on ``received_at`` is a partial aggregate: every task keeps only
-    its latest row per key before the shuffle, so a flood of re-sent copies of
-    one day never reaches a single task. Exact copies collapse to one row.
+    ``max_by`` is a partial aggregate: every task keeps only its latest row per
+    key before the shuffle, so a flood of re-sent copies of one day never
+    reaches a single task. Exact copies collapse to one row. Rows that arrived
+    at the same time but differ are ordered by their content, so the pick does
+    not depend on partitioning.
     """
     others = [c for c in rows.columns if c not in key]
+    content = [c for c in TIE_BREAK_COLUMNS if c in others]
+    order = F.struct(F.col("received_at"), *[F.col(c) for c in content])
     latest = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col("received_at")).alias("_row")
+        F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("_row")
     )
     return latest.select(*[F.col(k) for k in key], *[F.col(f"_row.{c}").alias(c) for c in others])
 

@@ -470,6 +470,25 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM telemetry) AS rows_in,
        CAST(coalesce(sum({" + ".join(f"CASE WHEN v_{i} = 0 THEN n_{i} ELSE 0 END" for i in range(4))}), 0)
             AS BIGINT) AS nulls_left
 FROM (SELECT project_id, {per_project} FROM valid GROUP BY project_id) p""")
+    q["latest_telemetry_upsert"] = _fact_query(
+        f"SELECT {_cols(RAW_COLS)} FROM (SELECT *, row_number() OVER (PARTITION BY project_id, date ORDER BY "
+        "received_at DESC, " + ", ".join(f"_tb{i} DESC NULLS LAST" for i in range(len(TIE_BREAK_COLS)))
+        + ") AS _pick FROM parsed WHERE date IS NOT NULL) WHERE _pick = 1")
+    star_counts = _alert_query("""
+SELECT 'fact' AS table_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE is_critical_overrun) AS BIGINT) AS critical,
+       CAST(count(*) FILTER (WHERE is_warning_overrun) AS BIGINT) AS warning FROM fact
+UNION ALL
+SELECT 'alert_log', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE alert_type = 'CRITICAL') AS BIGINT),
+       CAST(count(*) FILTER (WHERE alert_type = 'WARNING') AS BIGINT) FROM alert_log
+UNION ALL
+SELECT 'summary', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE status_flag = '🔴 CRITICAL') AS BIGINT),
+       CAST(count(*) FILTER (WHERE status_flag = '🟡 WARNING') AS BIGINT) FROM summary""")
+    q["publish_star_schema"] = star_counts
+    q["load_star_schema"] = _alert_query(f"""
+SELECT 'fact' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST({len(FACT_COLS)} AS INTEGER) AS columns FROM fact
+UNION ALL SELECT 'alert_log', CAST(count(*) AS BIGINT), CAST(10 AS INTEGER) FROM alert_log
+UNION ALL SELECT 'summary', CAST(count(*) AS BIGINT), CAST(18 AS INTEGER) FROM summary""")
     q["stage_spend"] = _fact_query(
         f"SELECT project_id, deployment_status, CAST(count(*) AS BIGINT) AS days, min(date) AS first_date, "
         f"max(date) AS last_date, {planned_total} AS planned_usd, {actual_total} AS actual_usd, "
