@@ -105,15 +105,16 @@ def order_alerts(alerts: DataFrame) -> DataFrame:
     return sorted_result(alerts, F.col("alert_type").asc(), F.col("project_id").asc())
 
 
-def alert_log(fact: DataFrame) -> DataFrame:
+def alert_log(fact: DataFrame, ordered: bool = True) -> DataFrame:
     """Each project's first critical and first warning day as alert records.
 
     Both severities come from one pass grouped by project and severity. The
-    result is ordered critical first, then by project; no alerts gives an empty
+    result is ordered critical first, then by project (``ordered=False`` skips
+    that sort for consumers that only join or count); no alerts gives an empty
     frame with the ten columns.
     """
-    firsts = _first_breach(breach_rows(fact), ["project_id", "severity"])
-    return order_alerts(alert_records(firsts))
+    records = alert_records(_first_breach(breach_rows(fact), ["project_id", "severity"]))
+    return order_alerts(records) if ordered else records
 
 
 def _format_amount(c: Column, places: int) -> Column:

@@ -152,6 +152,17 @@ def overrun_display_text(summary: DataFrame) -> DataFrame:
     return summary.withColumn("overrun_text", F.when(pct.isNotNull(), F.concat(text, F.lit("%"))))
 
 
+def gantt_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """The Gantt view from the latest snapshot, which already carries the observed dates.
+
+    One aggregate over the fact, with no second pass over the raw rows and no join.
+    """
+    return snapshot.select(
+        "project_id", "client", "project_start_date", "project_end_date",
+        "deployment_status", "overrun_pct", "health_score",
+    )
+
+
 def gantt_timeline(rollup: DataFrame, summary: DataFrame) -> DataFrame:
     """Client, observed start and end, stage, overrun and health per summarised project."""
     return summary.select("project_id", "client", "deployment_status", "overrun_pct", "health_score").join(

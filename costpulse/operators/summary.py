@@ -62,12 +62,16 @@ def rank_by_overrun(summary: DataFrame) -> DataFrame:
     return sorted_result(summary, F.col("overrun_pct").desc_nulls_last(), F.col("project_id").asc())
 
 
-def executive_summary(fact: DataFrame) -> DataFrame:
-    """One KPI row per project with display percentages and a status, worst first."""
-    return (
+def executive_summary(fact: DataFrame, ordered: bool = True) -> DataFrame:
+    """One KPI row per project with display percentages and a status, worst first.
+
+    ``ordered=False`` skips the final global sort, for consumers that join or
+    aggregate the summary and have no use for its order.
+    """
+    rows = (
         latest_snapshot(fact)
         .transform(summary_columns)
         .transform(display_percentages)
         .transform(status_flag)
-        .transform(rank_by_overrun)
     )
+    return rank_by_overrun(rows) if ordered else rows

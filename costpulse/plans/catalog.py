@@ -46,12 +46,12 @@ def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.daily_fact(clean_master_rows(spark, folder))
 
 
-def alert_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return alert_ops.alert_log(fact_rows(spark, folder))
+def alert_rows(spark: SparkSession, folder: str, ordered: bool = True) -> DataFrame:
+    return alert_ops.alert_log(fact_rows(spark, folder), ordered=ordered)
 
 
-def summary_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.executive_summary(fact_rows(spark, folder))
+def summary_rows(spark: SparkSession, folder: str, ordered: bool = True) -> DataFrame:
+    return summary.executive_summary(fact_rows(spark, folder), ordered=ordered)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -217,7 +217,7 @@ def union_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    alerts = alert_rows(spark, folder).select("alert_type", "project_id", "alert_date")
+    alerts = alert_rows(spark, folder, ordered=False).select("alert_type", "project_id", "alert_date")
     ranked = with_global_position(alerts, ["alert_type", "project_id"], "alert_rank")
     return ranked.select(F.col("alert_rank").cast("int").alias("alert_rank"),
                          "alert_type", "project_id", "alert_date")
@@ -254,7 +254,7 @@ def status_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_by_overrun(spark: SparkSession, folder: str) -> DataFrame:
-    rows = summary_rows(spark, folder).select("project_id", "overrun_pct")
+    rows = summary_rows(spark, folder, ordered=False).select("project_id", "overrun_pct")
     ranked = with_global_position(
         rows, [F.col("overrun_pct").desc_nulls_last(), F.col("project_id").asc()], "rank_position")
     return ranked.select(F.col("rank_position").cast("int").alias("rank_position"), "project_id", "overrun_pct")
@@ -287,15 +287,15 @@ def budget_variance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_critical_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.active_critical_alerts(alert_rows(spark, folder))
+    return reporting.active_critical_alerts(alert_rows(spark, folder, ordered=False))
 
 
 def active_warnings(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.active_warnings(alert_rows(spark, folder))
+    return reporting.active_warnings(alert_rows(spark, folder, ordered=False))
 
 
 def avg_health_score(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.avg_health_score(summary_rows(spark, folder))
+    return reporting.avg_health_score(summary_rows(spark, folder, ordered=False))
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,23 +307,22 @@ def kpi_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def health_category(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.health_category(summary_rows(spark, folder)).select(
+    return reporting.health_category(summary_rows(spark, folder, ordered=False)).select(
         "project_id", "health_score", "health_category")
 
 
 def overrun_band(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.overrun_band(summary_rows(spark, folder)).select(
+    return reporting.overrun_band(summary_rows(spark, folder, ordered=False)).select(
         "project_id", "overrun_pct_display", "overrun_band")
 
 
 def overrun_display_text(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.overrun_display_text(summary_rows(spark, folder)).select(
+    return reporting.overrun_display_text(summary_rows(spark, folder, ordered=False)).select(
         "project_id", "overrun_pct", "overrun_text")
 
 
 def gantt_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    rollup = timeline.project_rollup(valid_rows(spark, folder))
-    return reporting.gantt_timeline(rollup, summary_rows(spark, folder))
+    return reporting.gantt_from_snapshot(summary.latest_snapshot(fact_rows(spark, folder)))
 
 
 def daily_burn_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,7 +334,7 @@ def planned_daily_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.status_matrix(summary_rows(spark, folder))
+    return reporting.status_matrix(summary_rows(spark, folder, ordered=False))
 
 
 def monthly_spend_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,12 +343,12 @@ def monthly_spend_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_summary_join(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact_rows(spark, folder)
-    return reporting.fact_summary_join(fact, summary.executive_summary(fact))
+    return reporting.fact_summary_join(fact, summary.executive_summary(fact, ordered=False))
 
 
 def fact_alert_join(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact_rows(spark, folder)
-    return reporting.fact_alert_join(fact, alert_ops.alert_log(fact))
+    return reporting.fact_alert_join(fact, alert_ops.alert_log(fact, ordered=False))
 
 
 def project_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,7 +383,7 @@ def arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.client_exposure(summary_rows(spark, folder))
+    return reporting.client_exposure(summary_rows(spark, folder, ordered=False))
 
 
 # ---------------------------------------------------------------- plans
