@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +60,14 @@ def with_global_position(
         .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_gp_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    # Writing a reliable checkpoint re-reads its input; keeping the numbered rows
+    # cached until the checkpoint exists spares a second sort.
+    cached = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbered = cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
     part = F.shiftright(F.col("_gp_id"), _INDEX_BITS)
     counts = numbered.groupBy(part.alias("_gp_part")).agg(F.count(F.lit(1)).alias("_gp_n")).collect()
     counts = sorted((int(r["_gp_part"]), int(r["_gp_n"])) for r in counts)
