@@ -262,3 +262,19 @@ def arrival_latency(raw: DataFrame, late_after_days: int = 2, key: str = PROJECT
         F.try_divide(F.count_if(lag > F.lit(late_after_days)).cast("double"), F.count(day).cast("double"))
         .alias("late_share"),
     )
+
+
+def stale_projects(raw: DataFrame, stale_after_days: int = 7, key: str = PROJECT_KEY) -> DataFrame:
+    """Per project: its latest arrival and how many days it trails the newest arrival in the table.
+
+    ``is_stale`` marks projects whose sites have been silent for more than
+    ``stale_after_days`` days. The newest arrival is one value read to the
+    driver; the per-project part is a partial aggregate.
+    """
+    newest = raw.agg(F.max("received_at").alias("t")).first()["t"]
+    per_project = raw.groupBy(key).agg(F.max("received_at").alias("last_received_at"))
+    lag = F.datediff(F.lit(newest).cast("timestamp_ntz").cast("date"), F.col("last_received_at").cast("date"))
+    return per_project.select(
+        key, "last_received_at", lag.alias("days_since_last"),
+        (lag > F.lit(stale_after_days)).alias("is_stale"),
+    )

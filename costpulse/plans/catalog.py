@@ -378,6 +378,10 @@ def plan_vs_actual_daily(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.plan_vs_actual_daily(calendar, fact_rows(spark, folder))
 
 
+def stale_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.stale_projects(raw_telemetry(spark, folder))
+
+
 def arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
     return quality.arrival_latency(raw_telemetry(spark, folder))
 

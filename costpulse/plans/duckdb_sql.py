@@ -489,6 +489,12 @@ SELECT 'summary', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE status_f
 SELECT 'fact' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST({len(FACT_COLS)} AS INTEGER) AS columns FROM fact
 UNION ALL SELECT 'alert_log', CAST(count(*) AS BIGINT), CAST(10 AS INTEGER) FROM alert_log
 UNION ALL SELECT 'summary', CAST(count(*) AS BIGINT), CAST(18 AS INTEGER) FROM summary""")
+    q["stale_projects"] = (
+        "SELECT project_id, max(received_at) AS last_received_at, "
+        "CAST(date_diff('day', CAST(max(received_at) AS DATE), "
+        "(SELECT CAST(max(received_at) AS DATE) FROM telemetry)) AS INTEGER) AS days_since_last, "
+        "date_diff('day', CAST(max(received_at) AS DATE), (SELECT CAST(max(received_at) AS DATE) FROM telemetry)) > 7 "
+        "AS is_stale FROM telemetry GROUP BY project_id")
     q["stage_spend"] = _fact_query(
         f"SELECT project_id, deployment_status, CAST(count(*) AS BIGINT) AS days, min(date) AS first_date, "
         f"max(date) AS last_date, {planned_total} AS planned_usd, {actual_total} AS actual_usd, "
