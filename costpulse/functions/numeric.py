@@ -56,6 +56,17 @@ def money_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
     return micro_to_cents(micro_sum(c, over))
 
 
+def exact_mean(c: Column | str, places: int = 1) -> Column:
+    """Mean of values that carry at most ``places`` decimals, independent of summation order.
+
+    The values are summed exactly as decimals and the total divided once by
+    the count, so every partitioning (and every engine doing the same) gives the
+    same double. NULL when no value is present.
+    """
+    x = _col(c).try_cast(f"decimal(38,{places})")
+    return F.try_divide(F.sum(x).cast("double"), F.count(x).cast("double"))
+
+
 def clip(c: Column | str, lo: float | None = None, hi: float | None = None) -> Column:
     """Clamp into ``[lo, hi]`` keeping NULL as NULL (``least``/``greatest`` skip NULL)."""
     x = _col(c)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costpulse.functions.numeric import micro_sum, micro_to_cents, money_sum, rnd, to_micro
+from costpulse.functions.numeric import exact_mean, micro_sum, micro_to_cents, money_sum, rnd, to_micro
 from costpulse.operators.alerts import CRITICAL, WARNING, last_non_null
 from costpulse.operators.summary import STATUS_CRITICAL, STATUS_WARNING
 from costpulse.operators.windows import pick_order
@@ -67,7 +67,7 @@ def active_warnings(alerts: DataFrame) -> DataFrame:
 
 def avg_health_score(summary: DataFrame, where: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Unweighted mean health over projects' summary rows (not over days)."""
-    return _measure(summary, [F.avg("health_score").alias("avg_health_score")], where, by)
+    return _measure(summary, [exact_mean("health_score").alias("avg_health_score")], where, by)
 
 
 def kpi_cards(fact: DataFrame, alerts: DataFrame, summary: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def kpi_cards(fact: DataFrame, alerts: DataFrame, summary: DataFrame) -> DataFra
         F.coalesce(F.sum("_crit"), zero).alias("critical_alerts"),
         F.coalesce(F.sum("_warn"), zero).alias("warnings"),
         rnd(actual - planned, 2).alias("budget_variance_usd"),
-        F.avg("_health").alias("avg_health_score"),
+        exact_mean("_health").alias("avg_health_score"),
     )
 
 
@@ -286,7 +286,7 @@ def cards_from_measures(measures: DataFrame) -> DataFrame:
         F.coalesce(F.sum("warnings"), zero).cast("bigint").alias("warnings"),
         rnd(micro_to_cents(F.sum("actual_micro")) - micro_to_cents(F.sum("planned_micro")), 2)
         .alias("budget_variance_usd"),
-        F.avg("health_score").alias("avg_health_score"),
+        exact_mean("health_score").alias("avg_health_score"),
     )
 
 
@@ -311,7 +311,7 @@ def watchlist_portfolio(watchlists: DataFrame, fact: DataFrame) -> DataFrame:
         F.sum("actual_micro").alias("_actual"),
         F.sum("planned_micro").alias("_planned"),
         F.sum("critical_alerts").alias("critical_alerts"),
-        F.avg("health_score").alias("avg_health_score"),
+        exact_mean("health_score").alias("avg_health_score"),
     )
     zero = F.lit(0).cast("bigint")
     return lists.join(per_list, "watchlist_id", "left").select(
@@ -347,7 +347,7 @@ def client_exposure(summary: DataFrame) -> DataFrame:
         F.count_if(F.col("status_flag") == F.lit(STATUS_WARNING)).alias("warning_projects"),
         money_sum("cumulative_actual_usd").alias("cumulative_actual_usd"),
         money_sum("cumulative_planned_usd").alias("cumulative_planned_usd"),
-        F.avg("health_score").alias("avg_health_score"),
+        exact_mean("health_score").alias("avg_health_score"),
     )
 
 

@@ -27,6 +27,10 @@ def _micro(expr: str) -> str:
     return f"CAST(round_even(({expr}) * 1e6, 0) AS DECIMAL(28,0))"
 
 
+def _exact_mean(expr: str) -> str:
+    return f"(CAST(sum(CAST({expr} AS DECIMAL(38,1))) AS DOUBLE) / nullif(count({expr}), 0))"
+
+
 def _cents(total: str) -> str:
     return f"(round_even(CAST({total} AS DOUBLE) / 1e4, 0) / 100 + 0.0)"
 
@@ -231,7 +235,7 @@ KPI_CARDS_SQL = _alert_query(f"""
 SELECT (SELECT CAST(count(*) FILTER (WHERE alert_type = 'CRITICAL') AS BIGINT) FROM alert_log) AS critical_alerts,
        (SELECT CAST(count(*) FILTER (WHERE alert_type = 'WARNING') AS BIGINT) FROM alert_log) AS warnings,
        (SELECT {_rnd(f'{_money_sum(A)} - {_money_sum(P)}', 2)} FROM fact) AS budget_variance_usd,
-       (SELECT avg(health_score) FROM summary) AS avg_health_score""")
+       (SELECT {_exact_mean('health_score')} FROM summary) AS avg_health_score""")
 
 PROJECT_ROLLUP_SQL = _fact_query(f"""
 SELECT project_id, min(date) AS project_start_date, max(date) AS project_end_date,
@@ -381,7 +385,7 @@ def oracle_queries() -> dict[str, str]:
             "SELECT CAST(count(*) FILTER (WHERE alert_type = 'CRITICAL') AS BIGINT) AS critical_alerts FROM alert_log"),
         "active_warnings": _alert_query(
             "SELECT CAST(count(*) FILTER (WHERE alert_type = 'WARNING') AS BIGINT) AS warnings FROM alert_log"),
-        "avg_health_score": _alert_query("SELECT avg(health_score) AS avg_health_score FROM summary"),
+        "avg_health_score": _alert_query(f"SELECT {_exact_mean('health_score')} AS avg_health_score FROM summary"),
         "kpi_cards": KPI_CARDS_SQL,
         "streaming_kpi_cards": KPI_CARDS_SQL,
         "kpi_signals": (
@@ -433,7 +437,7 @@ SELECT l.watchlist_id, l.watchlist_name, CAST(coalesce(m.projects, 0) AS BIGINT)
 FROM (SELECT watchlist_id, min(watchlist_name) AS watchlist_name FROM watchlists GROUP BY watchlist_id) l
 LEFT JOIN (
   SELECT w.watchlist_id, count(*) AS projects, sum(pm.actual) AS actual, sum(pm.planned) AS planned,
-         sum(coalesce(pa.crit, 0)) AS critical_alerts, avg(ps.health_score) AS avg_health_score
+         sum(coalesce(pa.crit, 0)) AS critical_alerts, {_exact_mean('ps.health_score')} AS avg_health_score
   FROM (SELECT DISTINCT watchlist_id, project_id FROM watchlists WHERE project_id IS NOT NULL) w
   JOIN (SELECT project_id, sum({_micro(A)}) AS actual, sum({_micro(P)}) AS planned FROM fact GROUP BY project_id) pm
     USING (project_id)
@@ -449,7 +453,7 @@ LEFT JOIN (
             "CAST(count(*) FILTER (WHERE status_flag = '🟡 WARNING') AS BIGINT) AS warning_projects, "
             f"{_money_sum('cumulative_actual_usd')} AS cumulative_actual_usd, "
             f"{_money_sum('cumulative_planned_usd')} AS cumulative_planned_usd, "
-            "avg(health_score) AS avg_health_score FROM summary GROUP BY client"),
+            f"{_exact_mean('health_score')} AS avg_health_score FROM summary GROUP BY client"),
         "plan_adherence": _fact_query(
             "SELECT p.project_id, p.start_date, p.end_date, r.project_start_date, r.project_end_date, "
             "CAST(date_diff('day', p.start_date, r.project_start_date) AS INTEGER) AS start_delta_days, "
