@@ -27,17 +27,17 @@ def rnd(c: Column | str, places: int) -> Column:
     values such as 2.675. Adding 0.0 turns -0.0 into 0.0. NULL stays NULL.
     """
     scale = float(10**places)
-    return F.rint(_col(c) * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
+    return F.rint(_col(c) * scale) / scale + 0.0
 
 
 def to_micro(c: Column | str) -> Column:
     """A double amount as an exact integer count of micro-units (NULL stays NULL)."""
-    return F.rint(_col(c) * F.lit(float(MICRO))).try_cast(MICRO_TYPE)
+    return F.rint(_col(c) * float(MICRO)).try_cast(MICRO_TYPE)
 
 
 def micro_to_cents(total: Column) -> Column:
     """Exact micro-unit total as a double rounded half to even at 2 places."""
-    return F.rint(total.cast("double") / F.lit(10_000.0)) / F.lit(100.0) + F.lit(0.0)
+    return F.rint(total.cast("double") / 10_000.0) / 100.0 + 0.0
 
 
 def micro_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
@@ -72,9 +72,9 @@ def clip(c: Column | str, lo: float | None = None, hi: float | None = None) -> C
     x = _col(c)
     out = x
     if lo is not None:
-        out = F.when(out < F.lit(lo), F.lit(float(lo))).otherwise(out)
+        out = F.when(out < lo, float(lo)).otherwise(out)
     if hi is not None:
-        out = F.when(out > F.lit(hi), F.lit(float(hi))).otherwise(out)
+        out = F.when(out > hi, float(hi)).otherwise(out)
     return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(out)
 
 

@@ -40,21 +40,26 @@ def breach_rows(fact: DataFrame) -> DataFrame:
     return fact.withColumn("severity", severity(fact)).filter(F.col("severity").isNotNull())
 
 
+def _pick(fn: str, c: str, order: Sequence[str]) -> Column:
+    key = f"`{order[0]}`" if len(order) == 1 else "struct(" + ", ".join(f"`{o}`" for o in order) + ")"
+    return F.expr(f"{fn}(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {key} END)")
+
+
 def first_non_null(c: str, order: Sequence[str] = ROW_ORDER) -> Column:
     """Value of ``c`` on the earliest row (by ``order``) where ``c`` is not NULL.
 
     ``min_by`` ignores rows whose ordering key is NULL, so gating the key on the
     value reproduces a per-column "first non-missing" pick. It is an ordinary
-    partial aggregate: no sort and no buffering of a group's rows.
+    partial aggregate: no sort and no buffering of a group's rows. The
+    expression is written as SQL text, one call per column when a table has
+    thirty-odd columns to pick.
     """
-    key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
-    return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), key))
+    return _pick("min_by", c, order)
 
 
 def last_non_null(c: str, order: Sequence[str] = ROW_ORDER) -> Column:
     """Value of ``c`` on the latest row (by ``order``) where ``c`` is not NULL."""
-    key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
-    return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), key))
+    return _pick("max_by", c, order)
 
 
 def _first_breach(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

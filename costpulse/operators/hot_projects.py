@@ -41,12 +41,44 @@ COPY_CHUNK = 100_000
 COPIES = "_copies"
 
 
-def find_hot_projects(valid: DataFrame, threshold: int, key: str = PROJECT_KEY) -> DataFrame:
+def find_hot_projects(rows: DataFrame, threshold: int, key: str = PROJECT_KEY) -> DataFrame:
     """Projects with more than ``threshold`` rows; at most rows / threshold of them.
 
     Only the key column is read, and the count is a partial aggregate.
     """
-    return valid.groupBy(key).count().filter(F.col("count") > F.lit(threshold)).select(key)
+    return rows.groupBy(key).count().filter(F.col("count") > F.lit(threshold)).select(key)
+
+
+class HotSplit:
+    """Which projects of a table take the hot path, found with one small job.
+
+    At most ``MAX_BROADCAST_PROJECTS`` ids are read to the driver; when there
+    are more, the split uses the id table itself with shuffle joins.
+    """
+
+    def __init__(self, rows: DataFrame, threshold: int, key: str = PROJECT_KEY):
+        self.key = key
+        self.table = find_hot_projects(rows, threshold, key)
+        found = self.table.limit(MAX_BROADCAST_PROJECTS + 1).collect()
+        self.small = len(found) <= MAX_BROADCAST_PROJECTS
+        self.ids = [r[0] for r in found] if self.small else None
+
+    @property
+    def empty(self) -> bool:
+        return self.small and not self.ids
+
+    def _is_hot(self) -> Column:
+        return F.col(self.key).isin(self.ids)
+
+    def ordinary(self, df: DataFrame) -> DataFrame:
+        if self.small:
+            return df.filter(~self._is_hot())
+        return df.join(self.table, self.key, "left_anti")
+
+    def hot(self, df: DataFrame) -> DataFrame:
+        if self.small:
+            return df.filter(self._is_hot())
+        return df.join(self.table, self.key, "left_semi")
 
 
 def _join_per_project(rows: DataFrame, per_project: DataFrame, key: str, small: bool) -> DataFrame:

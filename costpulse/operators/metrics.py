@@ -77,18 +77,19 @@ def metric_columns(critical: float = CRITICAL_THRESHOLD, warning: float = WARNIN
     projection so the plan is analysed once rather than once per column.
     """
     burn = rnd(F.try_divide(F.col("cumulative_actual_usd"), F.col("cumulative_planned_usd")), 4)
-    over = rnd(burn - F.lit(1.0), 4)
+    over = rnd(burn - 1.0, 4)
     forecast = rnd(F.try_divide(F.col("cumulative_actual_usd"), F.col("pct_timeline_elapsed")), 2)
-    overrun_penalty = clip(over * F.lit(300.0), 0.0, 60.0)
-    delay_penalty = clip(F.col("shipping_delay_days") * F.lit(2.0), None, 20.0)
+    overrun_penalty = clip(over * 300.0, 0.0, 60.0)
+    delay_penalty = clip(F.col("shipping_delay_days") * 2.0, None, 20.0)
+    no = F.lit(False)
     return {
         "burn_rate_pct": burn,
         "overrun_pct": over,
-        "is_critical_overrun": F.coalesce(over > F.lit(critical), F.lit(False)),
-        "is_warning_overrun": F.coalesce((over > F.lit(warning)) & (over <= F.lit(critical)), F.lit(False)),
+        "is_critical_overrun": F.coalesce(over > critical, no),
+        "is_warning_overrun": F.coalesce((over > warning) & (over <= critical), no),
         "projected_final_spend_usd": forecast,
         "projected_overrun_usd": rnd(forecast - F.col("total_planned_usd"), 2),
-        "health_score": rnd(clip(F.lit(100.0) - overrun_penalty - delay_penalty, 0.0, None), 1),
+        "health_score": rnd(clip(100.0 - overrun_penalty - delay_penalty, 0.0, None), 1),
     }
 
 

@@ -113,15 +113,12 @@ def cleaning_audit(
         F.count_if(day.isNull()).alias("invalid_dates_dropped"),
     )
     valid = raw.withColumn("date", day).filter(F.col("date").isNotNull())
-    hot = None if hot_project_rows is None else hp.find_hot_projects(raw, hot_project_rows, key)
-    n_hot = 0 if hot is None else hot.count()
-    if n_hot == 0:
+    split = None if hot_project_rows is None else hp.HotSplit(raw, hot_project_rows, key)
+    if split is None or split.empty:
         flags = _audit_rows_window(valid, key)
     else:
-        small = n_hot <= hp.MAX_BROADCAST_PROJECTS
-        ids = F.broadcast(hot) if small else hot
-        flags = _audit_rows_window(valid.join(ids, key, "left_anti"), key).unionByName(
-            _audit_rows_hot(valid.join(ids, key, "left_semi"), key, small))
+        flags = _audit_rows_window(split.ordinary(valid), key).unionByName(
+            _audit_rows_hot(split.hot(valid), key, split.small))
     zero = F.lit(0).cast("bigint")
 
     def weighted(cond):
@@ -271,9 +268,9 @@ def stale_projects(raw: DataFrame, stale_after_days: int = 7, key: str = PROJECT
     ``stale_after_days`` days. The newest arrival is one value read to the
     driver; the per-project part is a partial aggregate.
     """
-    newest = raw.agg(F.max("received_at").alias("t")).first()["t"]
+    newest_day = raw.agg(F.max("received_at").cast("date").cast("string").alias("d")).first()["d"]
     per_project = raw.groupBy(key).agg(F.max("received_at").alias("last_received_at"))
-    lag = F.datediff(F.lit(newest).cast("timestamp_ntz").cast("date"), F.col("last_received_at").cast("date"))
+    lag = F.datediff(F.lit(newest_day).cast("date"), F.col("last_received_at").cast("date"))
     return per_project.select(
         key, "last_received_at", lag.alias("days_since_last"),
         (lag > F.lit(stale_after_days)).alias("is_stale"),

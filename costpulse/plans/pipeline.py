@@ -48,15 +48,12 @@ def clean_master(
     cols = [*schemas.CLEAN_MASTER.fieldNames(), *([ROW_SEQ] if keep_sequence else [])]
     if hot_project_rows is None:
         return _window_path(raw, key).select(*cols)
-    hot = hot_projects.find_hot_projects(raw, hot_project_rows, key)
-    n_hot = hot.count()
-    if n_hot == 0:
+    split = hot_projects.HotSplit(raw, hot_project_rows, key)
+    if split.empty:
         return _window_path(raw, key).select(*cols)
-    small = n_hot <= hot_projects.MAX_BROADCAST_PROJECTS
-    ids = F.broadcast(hot) if small else hot
-    ordinary = _window_path(raw.join(ids, key, "left_anti"), key)
+    ordinary = _window_path(split.ordinary(raw), key)
     heavy = hot_projects.clean_master_hot(
-        cleaning.drop_invalid_dates(raw.join(ids, key, "left_semi")), key, small_project_count=small
+        cleaning.drop_invalid_dates(split.hot(raw)), key, small_project_count=split.small
     )
     return ordinary.unionByName(heavy).select(*cols)
 
