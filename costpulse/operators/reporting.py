@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from costpulse.functions.numeric import exact_mean, micro_sum, micro_to_cents, money_sum, rnd, to_micro
 from costpulse.operators.alerts import CRITICAL, WARNING, last_non_null
-from costpulse.operators.summary import STATUS_CRITICAL, STATUS_WARNING
+from costpulse.operators.summary import STATUS_CRITICAL, STATUS_ON_TRACK, STATUS_WARNING
 from costpulse.operators.windows import pick_order
 
 
@@ -411,3 +411,44 @@ def plan_vs_actual_daily(calendar: DataFrame, fact: DataFrame) -> DataFrame:
         "cumulative_actual_usd",
         rnd(F.col("cumulative_actual_usd") - F.col("planned_running_budget"), 2).alias("budget_gap_usd"),
     )
+
+
+def _over_project(agg_sql: str) -> Column:
+    return F.expr(f"{agg_sql} OVER (PARTITION BY project_id)")
+
+
+def _last_over_project(c: str, order) -> Column:
+    key = f"`{order[0]}`" if len(order) == 1 else "struct(" + ", ".join(f"`{o}`" for o in order) + ")"
+    return _over_project(f"max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {key} END)")
+
+
+def fact_with_summary(fact: DataFrame) -> DataFrame:
+    """``fact_summary_join`` computed in place: each fact row gets its project's summary
+    values from whole-project window aggregates.
+
+    The summary's columns are each project's last known values, so they can be
+    taken over the fact's own project partitions: no join, and no second scan
+    or shuffle of the telemetry.
+    """
+    order = pick_order(fact.columns)
+    crit = _last_over_project("is_critical_overrun", order)
+    warn = _last_over_project("is_warning_overrun", order)
+    return fact.select(
+        "project_id", "date", "received_at", "actual_daily_spend_usd",
+        _last_over_project("client", order).alias("summary_client"),
+        _last_over_project("region", order).alias("summary_region"),
+        _last_over_project("overrun_pct", order).alias("summary_overrun_pct"),
+        _last_over_project("health_score", order).alias("summary_health_score"),
+        F.when(crit, F.lit(STATUS_CRITICAL)).when(warn, F.lit(STATUS_WARNING))
+        .otherwise(F.lit(STATUS_ON_TRACK)).alias("summary_status_flag"),
+    )
+
+
+def fact_with_alert_dates(fact: DataFrame) -> DataFrame:
+    """``fact_alert_join`` computed in place: each fact row gets its project's first critical
+    and first warning dates from whole-project window aggregates (no join)."""
+    return fact.select(
+        "project_id", "date", "received_at", "overrun_pct",
+        _over_project("min(CASE WHEN is_critical_overrun THEN date END)").alias("critical_alert_date"),
+        _over_project("min(CASE WHEN is_warning_overrun THEN date END)").alias("warning_alert_date"),
+    )

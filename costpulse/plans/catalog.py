@@ -342,13 +342,11 @@ def monthly_spend_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_summary_join(spark: SparkSession, folder: str) -> DataFrame:
-    fact = fact_rows(spark, folder)
-    return reporting.fact_summary_join(fact, summary.executive_summary(fact, ordered=False))
+    return reporting.fact_with_summary(fact_rows(spark, folder))
 
 
 def fact_alert_join(spark: SparkSession, folder: str) -> DataFrame:
-    fact = fact_rows(spark, folder)
-    return reporting.fact_alert_join(fact, alert_ops.alert_log(fact, ordered=False))
+    return reporting.fact_with_alert_dates(fact_rows(spark, folder))
 
 
 def project_slice(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,8 +33,12 @@ def test_flags_are_exclusive_and_alerts_unique(spark, small):
 def test_joins_keep_the_row_count(spark, small):
     fact = _fact(tables.read_telemetry(spark, small))
     n = fact.count()
-    assert reporting.fact_summary_join(fact, summary.executive_summary(fact)).count() == n
-    assert reporting.fact_alert_join(fact, alerts.alert_log(fact)).count() == n
+    joined = reporting.fact_summary_join(fact, summary.executive_summary(fact))
+    assert joined.count() == n
+    assert joined.exceptAll(reporting.fact_with_summary(fact)).count() == 0
+    dated = reporting.fact_alert_join(fact, alerts.alert_log(fact))
+    assert dated.count() == n
+    assert dated.exceptAll(reporting.fact_with_alert_dates(fact)).count() == 0
 
 
 def test_last_day_is_fully_elapsed(spark, small):
