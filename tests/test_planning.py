@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from costpulse.operators import planning, upsert
 from costpulse.operators.ordering import with_global_position
