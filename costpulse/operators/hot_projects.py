@@ -35,6 +35,8 @@ from costpulse.sources import schemas
 DEFAULT_HOT_PROJECT_ROWS = 2_000_000
 # Per-project tables are broadcast only while they have at most this many rows.
 MAX_BROADCAST_PROJECTS = 200_000
+# Hot ids are written into the plan as a literal set only up to this many.
+MAX_LITERAL_PROJECTS = 10_000
 # Copies of one row are expanded in chunks of at most this many rows.
 COPY_CHUNK = 100_000
 
@@ -52,33 +54,33 @@ def find_hot_projects(rows: DataFrame, threshold: int, key: str = PROJECT_KEY) -
 class HotSplit:
     """Which projects of a table take the hot path, found with one small job.
 
-    At most ``MAX_BROADCAST_PROJECTS`` ids are read to the driver; when there
-    are more, the split uses the id table itself with shuffle joins.
+    At most ``MAX_LITERAL_PROJECTS`` ids are read to the driver and applied as
+    a literal set; beyond that the id table is joined, broadcast while it has
+    at most ``MAX_BROADCAST_PROJECTS`` rows (counted first) and shuffled above.
     """
 
     def __init__(self, rows: DataFrame, threshold: int, key: str = PROJECT_KEY):
         self.key = key
         self.table = find_hot_projects(rows, threshold, key)
-        found = self.table.limit(MAX_BROADCAST_PROJECTS + 1).collect()
-        self.small = len(found) <= MAX_BROADCAST_PROJECTS
-        self.ids = [r[0] for r in found] if self.small else None
+        found = self.table.limit(MAX_LITERAL_PROJECTS + 1).collect()
+        self.ids = [r[0] for r in found] if len(found) <= MAX_LITERAL_PROJECTS else None
+        count = len(self.ids) if self.ids is not None else self.table.count()
+        self.small = count <= MAX_BROADCAST_PROJECTS
+        self._ids_table = F.broadcast(self.table) if self.small else self.table
 
     @property
     def empty(self) -> bool:
-        return self.small and not self.ids
-
-    def _is_hot(self) -> Column:
-        return F.col(self.key).isin(self.ids)
+        return self.ids is not None and not self.ids
 
     def ordinary(self, df: DataFrame) -> DataFrame:
-        if self.small:
-            return df.filter(~self._is_hot())
-        return df.join(self.table, self.key, "left_anti")
+        if self.ids is not None:
+            return df.filter(~F.col(self.key).isin(self.ids))
+        return df.join(self._ids_table, self.key, "left_anti")
 
     def hot(self, df: DataFrame) -> DataFrame:
-        if self.small:
-            return df.filter(self._is_hot())
-        return df.join(self.table, self.key, "left_semi")
+        if self.ids is not None:
+            return df.filter(F.col(self.key).isin(self.ids))
+        return df.join(self._ids_table, self.key, "left_semi")
 
 
 def _join_per_project(rows: DataFrame, per_project: DataFrame, key: str, small: bool) -> DataFrame:

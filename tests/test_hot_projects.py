@@ -57,3 +57,12 @@ def test_cleaning_audit_agrees_on_both_paths(spark, data_dir):
     raw = tables.read_telemetry(spark, os.path.join(data_dir, "odd"))
     assert (quality.cleaning_audit(raw, hot_project_rows=None).first()
             == quality.cleaning_audit(raw, hot_project_rows=0).first())
+
+
+def test_join_based_split_matches(spark, monkeypatch):
+    from costpulse.operators import hot_projects
+
+    monkeypatch.setattr(hot_projects, "MAX_LITERAL_PROJECTS", 1)  # two hot projects: use the id table
+    raw = frame(spark, hand_rows())
+    _compare(pipeline.clean_master(raw, keep_sequence=True, hot_project_rows=None),
+             pipeline.clean_master(raw, keep_sequence=True, hot_project_rows=8))
