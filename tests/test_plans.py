@@ -31,3 +31,14 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(raw.select("project_id", "is_spike_day").filter("is_spike_day"))
     assert "ReadSchema: struct<project_id:string,is_spike_day:boolean>" in plan
     assert "PushedFilters: [IsNotNull(is_spike_day), EqualTo(is_spike_day,true)]" in plan
+
+
+def test_fact_relations_and_cards_scan_the_telemetry_once(spark, small):
+    from costpulse.plans import catalog
+
+    for name in ("fact_summary_join", "fact_alert_join", "kpi_cards", "run_counts", "stage_spend"):
+        df = getattr(catalog, name)(spark, small)
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+        assert plan.count("Scan parquet") == 1, name
+        assert plan.count("hashpartitioning") == 1, name
