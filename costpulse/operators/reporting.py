@@ -452,3 +452,21 @@ def fact_with_alert_dates(fact: DataFrame) -> DataFrame:
         _over_project("min(CASE WHEN is_critical_overrun THEN date END)").alias("critical_alert_date"),
         _over_project("min(CASE WHEN is_warning_overrun THEN date END)").alias("warning_alert_date"),
     )
+
+
+def region_stage_matrix(summary: DataFrame) -> DataFrame:
+    """Portfolio heat map: per cleaned region and current lifecycle stage, the number of
+    projects, how many are critical or warning now, spend to date and its overrun, and the
+    mean health (exact). Built from the summary, one row per project; a partial aggregate.
+    """
+    actual = micro_sum("cumulative_actual_usd")
+    planned = micro_sum("cumulative_planned_usd")
+    return summary.groupBy("region", "deployment_status").agg(
+        F.count(F.lit(1)).alias("projects"),
+        F.count_if(F.col("status_flag") == F.lit(STATUS_CRITICAL)).alias("critical_projects"),
+        F.count_if(F.col("status_flag") == F.lit(STATUS_WARNING)).alias("warning_projects"),
+        micro_to_cents(actual).alias("cumulative_actual_usd"),
+        micro_to_cents(planned).alias("cumulative_planned_usd"),
+        _burn(actual, planned).alias("overrun"),
+        exact_mean("health_score").alias("avg_health_score"),
+    )

@@ -376,6 +376,10 @@ def plan_vs_actual_daily(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.plan_vs_actual_daily(calendar, fact_rows(spark, folder))
 
 
+def region_stage_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.region_stage_matrix(summary_rows(spark, folder, ordered=False))
+
+
 def stale_projects(spark: SparkSession, folder: str) -> DataFrame:
     return quality.stale_projects(raw_telemetry(spark, folder))
 

@@ -493,6 +493,14 @@ SELECT 'summary', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE status_f
 SELECT 'fact' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST({len(FACT_COLS)} AS INTEGER) AS columns FROM fact
 UNION ALL SELECT 'alert_log', CAST(count(*) AS BIGINT), CAST(10 AS INTEGER) FROM alert_log
 UNION ALL SELECT 'summary', CAST(count(*) AS BIGINT), CAST(18 AS INTEGER) FROM summary""")
+    cum_a, cum_p = _money_sum("cumulative_actual_usd"), _money_sum("cumulative_planned_usd")
+    q["region_stage_matrix"] = _alert_query(
+        "SELECT region, deployment_status, CAST(count(*) AS BIGINT) AS projects, "
+        "CAST(count(*) FILTER (WHERE status_flag = '🔴 CRITICAL') AS BIGINT) AS critical_projects, "
+        "CAST(count(*) FILTER (WHERE status_flag = '🟡 WARNING') AS BIGINT) AS warning_projects, "
+        f"{cum_a} AS cumulative_actual_usd, {cum_p} AS cumulative_planned_usd, "
+        f"{cum_a} / nullif({cum_p}, 0) - 1 AS overrun, {_exact_mean('health_score')} AS avg_health_score "
+        "FROM summary GROUP BY region, deployment_status")
     q["stale_projects"] = (
         "SELECT project_id, max(received_at) AS last_received_at, "
         "CAST(date_diff('day', CAST(max(received_at) AS DATE), "
