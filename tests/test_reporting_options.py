@@ -33,3 +33,19 @@ def test_measures_accept_a_filter_and_grouping(spark, small):
     region = next(k for k in by_region if k is not None)
     only = reporting.budget_variance(fact, where=F.col("region") == region).first()["budget_variance_usd"]
     assert only == by_region[region]["budget_variance_usd"]
+
+
+def test_forms_for_published_tables_equal_the_one_pass_forms(spark, small):
+    from costpulse.operators import alerts, quality, summary, timeline
+
+    fact = _fact(spark, small)
+    log, summ = alerts.alert_log(fact), summary.executive_summary(fact)
+    assert reporting.kpi_cards(fact, log, summ).collect() == reporting.kpi_cards_from_fact(fact).collect()
+    assert quality.run_counts(fact, log, summ).collect() == quality.run_counts_from_fact(fact).collect()
+    rollup = timeline.project_rollup(fact)
+    joined = reporting.gantt_timeline(rollup, summ)
+    assert joined.exceptAll(reporting.gantt_from_snapshot(summary.latest_snapshot(fact))).count() == 0
+    ids = [r["project_id"] for r in summ.limit(2).collect()]
+    by_list = reporting.project_slice(fact, ids)
+    by_table = reporting.project_slice(fact, spark.createDataFrame([(i,) for i in ids * 2], "project_id string"))
+    assert by_list.count() == by_table.count() == fact.filter(F.col("project_id").isin(ids)).count()
