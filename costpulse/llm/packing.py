@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from costpulse.llm.batches import text_slices
 from costpulse.llm.ordering import in_id_order
-from costpulse.llm.tokens import WordEncoder
+from costpulse.llm.tokens import word_encoder
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
@@ -93,7 +93,7 @@ def pack(
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         vocabulary = encoder.tokenizer.get_vocab()
         ends_sentence = np.zeros(max([end_id, *vocabulary.values()]) + 1, bool)
         ends_sentence[[i for w, i in vocabulary.items() if re.fullmatch(r"[.!?]+(</w>)?", w)]] = True
@@ -126,7 +126,7 @@ def pack(
             fields = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
             return pa.RecordBatch.from_arrays(columns, names=fields), int(cuts[-1]), len(cuts)
 
-        for batch in text_slices(batches, "text", 1 << 20):
+        for batch in text_slices(batches, "text", 4 << 20):
             ids, new_ends = encoder.encode(batch.column("text"), end_id)
             ends = np.concatenate([ends, new_ends + len(stream)])
             stream = np.concatenate([stream, ids])

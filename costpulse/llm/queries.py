@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costpulse.llm import mixing, packing, simhash, token_files
+from costpulse.llm import divergence, edit_counts, embeddings, kneser_ney, lattice, mixing, packing, simhash, suffix_dedup, token_files
 from costpulse.llm.tokens import default_tokenizer
 from costpulse.plans.workspace import new_job_folder
 
@@ -42,4 +42,52 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose fingerprints of 3-word shingles differ in at most two bits."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, max_distance=2)
-    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return found.select("doc_id", fingerprint, "component_id")
+
+
+def divergence_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents and compare their characters and common words with their language's."""
+    judged = divergence.judge(table(spark, folder, "documents"), keep=["doc_id"])
+    return judged.select("row.doc_id", *divergence.MEASURES.names)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all vectors of a label whose cosine is at least 0.93."""
+    return embeddings.near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.93)
+
+
+#: E-mail addresses and runs of seven or more digits, with the separators that phone and card numbers use.
+CONTACT = r"\b[\w.+-]++@[\w-]+\.[\w.-]+|\+?\d(?:[ .()-]?\d){6,}"
+
+
+def redaction_recount(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents before and after contact details are replaced by a placeholder."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    trees = edit_counts.with_token_trees(docs, default_tokenizer())
+    edits = trees.withColumn("edits", edit_counts.pattern_edits(trees["text"], CONTACT, "[redacted]"))
+    counted = edit_counts.recount(edits, default_tokenizer())
+    return counted.select("doc_id", "n_tokens_before", "n_tokens", "n_leaves_read")
+
+
+def subword_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a subword lattice model that learns from nine tenths of them."""
+    return lattice.score_documents(table(spark, folder, "documents"), default_tokenizer())
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the documents that read like the ones labelled as good, judged per language."""
+    trusted = table(spark, folder, "labels").where("quality = 1")
+    return kneser_ney.classify(table(spark, folder, "documents"), trusted)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages of 50 bytes or more that an earlier document also has; checksum what remains of each."""
+    cut = suffix_dedup.cut_repeats(table(spark, folder, "documents"), length=50)
+    return cut.select(
+        "row.doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

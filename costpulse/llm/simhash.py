@@ -7,7 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costpulse.llm.batches import text_slices
@@ -40,18 +40,29 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle: int) -> DataFrame:
-    """(id, fingerprint) for every row; the fingerprint's 64 bits are a signed long."""
+    """(id, key, fingerprint) for every row; the fingerprint's 64 bits are a signed long.
+
+    ``key`` is ``row_key``, which stands for the row where ids repeat.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             prints = np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints)], names=["id", "fingerprint"])
+            columns = [batch.column("id"), batch.column("key"), pa.array(prints)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "fingerprint"])
 
     chosen = docs.select(
-        docs[id_column].cast("bigint").alias("id"), docs[text_column].cast("string").alias("text")
+        docs[id_column].cast("bigint").alias("id"),
+        row_key(docs, id_column, text_column).alias("key"),
+        docs[text_column].cast("string").alias("text"),
     )
-    return chosen.mapInArrow(rows, "id bigint, fingerprint bigint")
+    return chosen.mapInArrow(rows, "id bigint, key bigint, fingerprint bigint")
+
+
+def row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
+    """A hash of id and text: only exact repeats of a row share it."""
+    return F.xxhash64(docs[id_column], F.lit("|"), docs[text_column])
 
 
 def segment_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +157,7 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+    """(doc_id, fingerprint, component_id, row_key, kept) for every row of ``docs``.
 
     Texts are lower-cased (A-Z), cut at ASCII white space, and hashed by shingles
     of ``shingle`` words, repeats included; a shorter text is one shingle, and a
@@ -154,16 +165,26 @@ def near_duplicates(
     other. Documents link when their fingerprints differ in at most two bits, the
     distance that the keys are made for. The component is the smallest non-null id
     that links lead to, the document's own included; it is null where all are null.
-    Rows with the same id each keep their row. Other columns are ignored.
+    Rows with the same id each keep their row. ``kept`` marks the row that stands for
+    its group, one with the component's id, and exact repeats of it. Other columns
+    are ignored.
     """
     if max_distance != 2:
         raise ValueError("the keys find fingerprints within exactly 2 bits")
     prints = stored(fingerprints(docs, id_column, text_column, shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")
+    distinct = prints.groupBy("fingerprint").agg(first)
     components = connected_components(fingerprint_links(distinct.select("fingerprint")))
     rooted = distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")
+    )
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("smallest"))
+    classes = stored(rooted.join(smallest, "root").select("fingerprint", "smallest.id", "smallest.key"), "classes")
+    classes = classes.toDF("fingerprint", "component_id", "kept_key")
+    return prints.join(classes, "fingerprint").select(
+        F.col("id").alias("doc_id"),
+        "fingerprint",
+        "component_id",
+        F.col("key").alias("row_key"),
+        (F.col("key") == F.col("kept_key")).alias("kept"),
     )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "classes")
-    return prints.join(classes, "fingerprint").select(F.col("id").alias("doc_id"), "fingerprint", "component_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from costpulse.llm import patched_frames
 from costpulse.llm.batches import text_slices
 from costpulse.llm.ordering import in_id_order, partition_starts
-from costpulse.llm.tokens import WordEncoder
+from costpulse.llm.tokens import word_encoder
 
 PAGE_SCHEMA = (
     "part int, page int, part_start bigint, n_tokens bigint, doc_ids array<bigint>, "
@@ -41,7 +41,7 @@ def write_token_files(
     """
 
     def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
         page = start = 0
 
@@ -61,7 +61,7 @@ def write_token_files(
                 names=["part", "page", "part_start", "n_tokens", "doc_ids", "doc_ends", "ids"],
             )
 
-        for batch in text_slices(batches, "text", 1 << 20):
+        for batch in text_slices(batches, "text", 4 << 20):
             ids, ends = encoder.encode(batch.column("text"), end_id)
             held.append((batch.column("id").to_pylist(), ids, ends))
             size = sum(len(x) for _, x, _ in held)

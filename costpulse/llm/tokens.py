@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ class WordEncoder:
     ``max_words`` bounds the words remembered between calls; beyond it, all are forgotten.
     """
 
-    def __init__(self, path: str, max_words: int = 700_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -114,3 +115,9 @@ class WordEncoder:
             ids = np.insert(ids, ends, end_id)
             ends = ends + np.arange(1, len(ends) + 1)
         return ids, ends
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder that a worker process keeps from one task to the next."""
+    return WordEncoder(path)
