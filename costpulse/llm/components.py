@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpulse.llm.storage import stored
 
 
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same nodes as the links (a, b): from each node to the smallest it reaches."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = places[: len(a)], places[len(a) :]
+    low = np.arange(len(nodes))
+    while True:
+        before = low.copy()
+        least = np.minimum(low[i], low[j])
+        np.minimum.at(low, i, least)
+        np.minimum.at(low, j, least)
+        low = low[low]
+        if np.array_equal(low, before):
+            moved = np.flatnonzero(low != np.arange(len(nodes)))
+            return nodes[moved], nodes[low[moved]]
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node next to it."""
     both = links.union(links.select("b", "a")).toDF("a", "b")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costpulse.llm.batches import text_slices
-from costpulse.llm.components import connected_components
+from costpulse.llm.components import connected_components, spanning_links
 from costpulse.llm.golay import nearby_codewords
 from costpulse.llm.storage import stored
 
@@ -87,7 +87,8 @@ def link_buckets(keys: np.ndarray, prints: np.ndarray, block: int = 1 << 21) ->
     Two fingerprints are within 2 bits if and only if some word is within 1 bit of
     both. All fingerprints around such a word are linked to the smallest of them:
     this joins the same fingerprints as all pairs would, at a cost that grows with
-    the bucket and not with its square. ``block`` bounds the words held at a time.
+    the bucket and not with its square. Of all links found, only enough to join the
+    same fingerprints are returned. ``block`` bounds the words held at a time.
     """
     same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
     shared = np.flatnonzero(same[1:] | same[:-1])
@@ -110,16 +111,17 @@ def link_buckets(keys: np.ndarray, prints: np.ndarray, block: int = 1 << 21) ->
             word, row = word[order], row[order]
             new = np.concatenate([[True], (word[1:] != word[:-1]) | (bucket[row[1:]] != bucket[row[:-1]])])[: len(row)]
             smallest = prints[row[np.flatnonzero(new)]][np.cumsum(new) - 1]
-            pairs = np.unique(np.stack([prints[row], smallest])[:, prints[row] != smallest], axis=1)
-            found_a.append(pairs[0])
-            found_b.append(pairs[1])
+            near = np.bitwise_count(prints[row] ^ smallest) <= 2
+            a, b = spanning_links(prints[row][near], smallest[near])
+            found_a.append(a)
+            found_b.append(b)
     if not found_a:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    return np.concatenate(found_a), np.concatenate(found_b)
+    return spanning_links(np.concatenate(found_a), np.concatenate(found_b))
 
 
 def fingerprint_links(distinct: DataFrame) -> DataFrame:
-    """Links (a, b) that join all distinct fingerprints within 2 bits of each other, directly or in steps of 2 bits."""
+    """Links (a, b) that join all distinct fingerprints that steps of at most 2 bits lead between."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +152,6 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
         .repartition(partitions, "key")
         .sortWithinPartitions("key")
         .mapInArrow(linked, "a bigint, b bigint")
-        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)
     )
 
 
