@@ -153,7 +153,7 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
                  F.coalesce(_format_amount(F.col("projected_overrun_usd"), 0), F.lit("unknown")), F.lit(".")),
         F.concat(F.lit("Health score: "), F.coalesce(F.col("health_score").cast("string"), F.lit("unknown")),
                  F.lit(" of 100.")),
-        F.lit("Escalate to the programme director and finance lead; review mitigation within 24 hours."),
+        F.concat(F.lit("Next: explain the gap since "), day, F.lit(" and restate the remaining plan.")),
     )
     is_critical = F.col("alert_type") == F.lit(CRITICAL)
     return alerts.select(

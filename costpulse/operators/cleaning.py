@@ -91,14 +91,14 @@ def cap_outliers(
     Mean and sample deviation are taken once over the (filled) column, outliers
     included. By default the replacement is always ``mean + cap_sigmas * sd``,
     also for a value far *below* the mean; ``symmetric=True`` caps low values at
-    ``mean - cap_sigmas * sd`` instead. A project with one row has no deviation
-    and is left alone.
+    ``mean - cap_sigmas * sd`` instead. A project whose values
+    are all equal, or with one row, has no deviation and is left alone.
     """
     w = project_window(key)
     stats = {}
     for c in columns:
         stats[f"_mean_{c}"] = F.avg(c).over(w)
-        stats[f"_sd_{c}"] = F.stddev_samp(c).over(w)
+        stats[f"_sd_{c}"] = F.when(F.min(c).over(w) < F.max(c).over(w), F.stddev_samp(c).over(w))
     out = {}
     for c in columns:
         m, sd = F.col(f"_mean_{c}"), F.col(f"_sd_{c}")

@@ -46,9 +46,11 @@ COPIES = "_copies"
 def find_hot_projects(rows: DataFrame, threshold: int, key: str = PROJECT_KEY) -> DataFrame:
     """Projects with more than ``threshold`` rows; at most rows / threshold of them.
 
-    Only the key column is read, and the count is a partial aggregate.
+    Only the key column is read, and the count is a partial aggregate. Rows without
+    a project are never among them, so they stay in the table for validation.
     """
-    return rows.groupBy(key).count().filter(F.col("count") > F.lit(threshold)).select(key)
+    named = rows.where(F.col(key).isNotNull())
+    return named.groupBy(key).count().filter(F.col("count") > F.lit(threshold)).select(key)
 
 
 class HotSplit:
@@ -74,7 +76,7 @@ class HotSplit:
 
     def ordinary(self, df: DataFrame) -> DataFrame:
         if self.ids is not None:
-            return df.filter(~F.col(self.key).isin(self.ids))
+            return df.filter(F.col(self.key).isNull() | ~F.col(self.key).isin(self.ids))
         return df.join(self._ids_table, self.key, "left_anti")
 
     def hot(self, df: DataFrame) -> DataFrame:
@@ -149,6 +151,7 @@ def _spread(rows: DataFrame, key: str, cap_columns) -> DataFrame:
             F.sum(w * d).alias(f"_s1_{c}"),
             F.sum(w * d * d).alias(f"_s2_{c}"),
             F.max(shift).alias(f"_shift_{c}"),
+            (F.min(c) < F.max(c)).alias(f"_varies_{c}"),
         ]
     sums = rows.groupBy(key).agg(*aggs)
     out = [F.col(key)]
@@ -157,7 +160,7 @@ def _spread(rows: DataFrame, key: str, cap_columns) -> DataFrame:
         var = F.try_divide(s2 - s1 * s1 / n, n - F.lit(1.0))
         out += [
             (F.col(f"_shift_{c}") + F.try_divide(s1, n)).alias(f"_mean_{c}"),
-            F.when(n > F.lit(1.0), F.sqrt(F.greatest(var, F.lit(0.0)))).alias(f"_sd_{c}"),
+            F.when((n > F.lit(1.0)) & F.col(f"_varies_{c}"), F.sqrt(F.greatest(var, F.lit(0.0)))).alias(f"_sd_{c}"),
         ]
     return sums.select(*out)
 

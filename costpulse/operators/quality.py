@@ -74,7 +74,7 @@ def _audit_rows_window(valid: DataFrame, key: str) -> DataFrame:
         {c: F.coalesce(F.col(c), rnd(F.median(c).over(w), STAT_PLACES)) for c in FILLED_COLUMNS})
     capped = {}
     for c in CAPPED_COLUMNS:
-        m, sd = F.avg(c).over(w), F.stddev_samp(c).over(w)
+        m, sd = F.avg(c).over(w), F.when(F.min(c).over(w) < F.max(c).over(w), F.stddev_samp(c).over(w))
         capped[f"_capped_{c}"] = F.coalesce(F.abs(F.col(c) - m) > F.lit(3.0) * sd, F.lit(False))
     return filled.withColumns(capped).withColumn("_w", F.lit(1).cast("bigint")).select(*_AUDIT_FLAGS)
 

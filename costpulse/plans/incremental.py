@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,12 +49,10 @@ def _dynamic_overwrite(df: DataFrame, path: str, *partition_columns: str) -> Non
 
 
 def store_raw(rows: DataFrame, root: str, load_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write one load of raw rows into the store; re-running a load replaces it."""
-    out = rows.select(*schemas.RAW_TELEMETRY.fieldNames()).withColumns({
-        BUCKET_COLUMN: project_bucket(buckets=buckets),
-        LOAD_COLUMN: F.lit(int(load_id)).cast("bigint"),
-    })
-    _dynamic_overwrite(out, raw_store_path(root), BUCKET_COLUMN, LOAD_COLUMN)
+    """Write one load of raw rows into its own folder; re-running a load replaces all of it."""
+    out = rows.select(*schemas.RAW_TELEMETRY.fieldNames()).withColumn(BUCKET_COLUMN, project_bucket(buckets=buckets))
+    folder = os.path.join(raw_store_path(root), f"{LOAD_COLUMN}={int(load_id)}")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET_COLUMN).parquet(folder)
 
 
 def touched_buckets(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int]:
@@ -63,20 +62,30 @@ def touched_buckets(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int
 
 
 def stored_raw(
-    spark: SparkSession, root: str, buckets: list[int] | None = None, up_to_load: int | None = None
+    spark: SparkSession, root: str, buckets: list[int] | None = None, load_id: int | None = None
 ) -> DataFrame:
-    """Raw rows stored so far, pruned to ``buckets`` and loads up to ``up_to_load``."""
+    """Raw rows stored so far, pruned to ``buckets`` and to one load if given."""
     stored = T.StructType(schemas.RAW_TELEMETRY.fields + [
         T.StructField(BUCKET_COLUMN, T.IntegerType()), T.StructField(LOAD_COLUMN, T.LongType()),
     ])
     rows = spark.read.schema(stored).parquet(raw_store_path(root))
     if buckets is not None:
         rows = rows.filter(F.col(BUCKET_COLUMN).isin(buckets))
-    if up_to_load is not None:
-        rows = rows.filter(F.col(LOAD_COLUMN) <= F.lit(int(up_to_load)))
+    if load_id is not None:
+        rows = rows.filter(F.col(LOAD_COLUMN) == F.lit(int(load_id)))
     return rows.drop(BUCKET_COLUMN, LOAD_COLUMN)
 
 
+def replaced_buckets(spark: SparkSession, root: str, load_id: int, buckets: int) -> list[int]:
+    """Buckets that an earlier run of this load wrote to; none before the first load."""
+    try:
+        return touched_buckets(stored_raw(spark, root, load_id=load_id), buckets)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+
+
 def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
     """The bucketed clean table with its 27 columns."""
     return spark.read.parquet(table).select(*schemas.CLEAN_MASTER.fieldNames())
@@ -92,16 +101,18 @@ def refresh_clean_table(
 ) -> DataFrame:
     """Store ``new_rows`` and bring the clean table at ``table`` up to date.
 
-    Every project in a bucket that received rows is recomputed from all its
-    stored raw rows (loads up to ``load_id``); the recomputed rows are
-    validated before anything is written, and a failed check raises and leaves
-    the table as it was. Buckets without new rows are not touched. The first
+    Every project in a bucket that received rows, or that an earlier run of the same
+    load had given rows, is recomputed from all its stored raw rows, those of later
+    loads included. The recomputed rows are validated before anything is written,
+    and a failed check raises and leaves the table as it was; a corrected load
+    replaces the rejected one whole. Buckets without new rows are not touched. The first
     load creates the table. Returns the whole table.
     """
+    before = replaced_buckets(spark, root, load_id, buckets)
     store_raw(new_rows, root, load_id, buckets)
-    hit = touched_buckets(new_rows, buckets)
+    hit = sorted({*before, *touched_buckets(new_rows, buckets)})
     if hit:
-        recomputed = clean_master(stored_raw(spark, root, hit, load_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        recomputed = clean_master(stored_raw(spark, root, hit)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             quality.validate(recomputed)
             _dynamic_overwrite(

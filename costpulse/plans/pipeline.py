@@ -58,13 +58,17 @@ def clean_master(
     return ordinary.unionByName(heavy).select(*cols)
 
 
-def daily_fact(clean: DataFrame) -> DataFrame:
+def daily_fact(
+    clean: DataFrame,
+    critical: float = metrics.CRITICAL_THRESHOLD,
+    warning: float = metrics.WARNING_THRESHOLD,
+) -> DataFrame:
     """The daily fact table: the clean table scored with burn-rate metrics.
 
     The hidden accumulation position is carried along when the input has it.
     """
     extra = [ROW_SEQ] if ROW_SEQ in clean.columns else []
-    return metrics.burn_metrics(clean).select(*schemas.FACT.fieldNames(), *extra)
+    return metrics.burn_metrics(clean, critical, warning).select(*schemas.FACT.fieldNames(), *extra)
 
 
 def published(df: DataFrame) -> DataFrame:
@@ -105,7 +109,13 @@ def run_clean_master(spark: SparkSession, raw: DataFrame, out_path: str) -> Data
     return csv_io.read_clean_csv(spark, out_path)
 
 
-def run_publish_star_schema(spark: SparkSession, clean_path: str, out_dir: str) -> DataFrame:
+def run_publish_star_schema(
+    spark: SparkSession,
+    clean_path: str,
+    out_dir: str,
+    critical: float = metrics.CRITICAL_THRESHOLD,
+    warning: float = metrics.WARNING_THRESHOLD,
+) -> DataFrame:
     """Read the written clean table, build the fact, alert log and summary, write all three.
 
     The fact has three consumers, so it is persisted once. Each export is an
@@ -113,7 +123,7 @@ def run_publish_star_schema(spark: SparkSession, clean_path: str, out_dir: str)
     one row per written table with its row count and flagged counts.
     """
     clean = timeline.accumulation_sequence(csv_io.read_clean_csv(spark, clean_path))
-    fact = daily_fact(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    fact = daily_fact(clean, critical, warning).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         alerts = alert_ops.alert_log(fact)
         summ = summary.executive_summary(fact)
@@ -150,7 +160,13 @@ def star_schema_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return f.unionByName(a).unionByName(s)
 
 
-def run_cost_control_refresh(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+def run_cost_control_refresh(
+    spark: SparkSession,
+    raw: DataFrame,
+    out_dir: str,
+    critical: float = metrics.CRITICAL_THRESHOLD,
+    warning: float = metrics.WARNING_THRESHOLD,
+) -> DataFrame:
     """Raw telemetry to the clean table, then to the three exports, in one run.
 
     Returns the executive summary as written. If validation fails nothing is
@@ -158,5 +174,5 @@ def run_cost_control_refresh(spark: SparkSession, raw: DataFrame, out_dir: str)
     """
     paths = csv_io.star_schema_paths(out_dir)
     run_clean_master(spark, raw, paths["clean"])
-    run_publish_star_schema(spark, paths["clean"], out_dir)
+    run_publish_star_schema(spark, paths["clean"], out_dir, critical, warning)
     return csv_io.load_star_schema(spark, out_dir, register=False)["summary"]

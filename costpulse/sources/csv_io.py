@@ -36,6 +36,8 @@ _READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "inferSchema": "false",
+    # Text that no field holds: only then does Spark tell quoted empty text from an empty field.
+    "nullValue": "\u0001",
     "encoding": "UTF-8",
 }
 
@@ -45,12 +47,13 @@ def plain_number(c: Column | str) -> Column:
 
     Spark prints large doubles as ``1.23456789E7``. The shortest round-trip text
     is re-read as a decimal and printed plainly, trailing zeros removed; values
-    beyond the decimal range keep the original text.
+    that a decimal cannot hold exactly keep the original text.
     """
     x = F.col(c) if isinstance(c, str) else c
     text = x.cast("string")
     plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(plain, text))
+    exact = F.coalesce(plain.try_cast("double") == x, F.lit(False))
+    return F.when(x.isNull(), F.lit(None).cast("string")).when(exact, plain).otherwise(text)
 
 
 def _for_csv(df: DataFrame) -> DataFrame:
@@ -68,21 +71,26 @@ def write_csv(df: DataFrame, path: str) -> None:
     _for_csv(df).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, blank_is_null: bool = False) -> DataFrame:
     """Read headed CSV and bind the declared schema by header name.
 
     A missing path raises. Columns absent from the header fail; extra columns
-    are ignored. Empty fields and empty strings read as NULL; values that do not
-    fit the declared type become NULL, as in Spark's permissive CSV mode.
+    are ignored, and files whose headers differ in order raise instead of mixing
+    columns up. Empty fields read as NULL and quoted empty text as empty text, unless
+    ``blank_is_null``. Values that do not fit the declared type become NULL, as in
+    Spark's permissive CSV mode.
     """
-    text = spark.read.options(**_READ_OPTIONS).csv(path)
+    header = spark.read.options(**_READ_OPTIONS).csv(path).schema
+    text = spark.read.schema(header).options(**_READ_OPTIONS, enforceSchema="false").csv(path)
     present = set(text.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
     cols = []
     for f in schema.fields:
-        c = F.nullif(F.col(f"`{f.name}`"), F.lit(""))
+        c = F.col(f"`{f.name}`")
+        if blank_is_null:
+            c = F.nullif(c, F.lit(""))
         if not isinstance(f.dataType, T.StringType):
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
@@ -91,7 +99,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw telemetry from headed CSV with the declared 16-column schema."""
-    return read_csv(spark, path, schemas.RAW_TELEMETRY)
+    return read_csv(spark, path, schemas.RAW_TELEMETRY, blank_is_null=True)
 
 
 def write_clean_csv(clean: DataFrame, path: str) -> None:

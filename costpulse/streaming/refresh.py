@@ -64,7 +64,7 @@ class ProjectResultStream:
         hit = touched_buckets(batch, self.buckets)
         if not hit:
             return
-        rows = stored_raw(spark, self.state_dir, hit, batch_id)
+        rows = stored_raw(spark, self.state_dir, hit)
         fact = daily_fact(clean_master(rows, key=self.key, keep_sequence=True))
         fresh = self.derive(fact).select(*self.schema.fieldNames()).withColumn(
             BUCKET_COLUMN, project_bucket(self.key, self.buckets))
