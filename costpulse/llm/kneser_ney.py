@@ -85,7 +85,7 @@ def probabilities(counts: DataFrame) -> DataFrame:
     for order in range(ORDER - 1, 0, -1):
         kept = F.col("gram").bitwiseAND((1 << BITS * order) - 1)
         orders[order] = orders[order + 1].groupBy(kept.alias("gram")).agg(F.count("*").alias("n"))
-    lower = counts.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("gram"), F.lit(1 / (1 << BITS)).alias("p"))
+    lower = None
     for order in range(1, ORDER + 1):
         d1, d2, d3 = _discounts(orders[order])
         cut = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
@@ -97,13 +97,17 @@ def probabilities(counts: DataFrame) -> DataFrame:
         )
         own = F.coalesce((F.col("n") - cut) / F.col("total"), F.lit(0.0))
         back_off = F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0))
-        lower = (
+        terms = (
             every.join(orders[order], "gram", "left")
             .join(totals, "context", "left")
             .select("gram", own.alias("own"), back_off.alias("back_off"), suffix.alias("suffix"))
-            .join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("p_lower")), "suffix")
-            .select("gram", (F.col("own") + F.col("back_off") * F.col("p_lower")).alias("p"))
         )
+        if lower is None:
+            terms = terms.withColumn("p_lower", F.lit(1 / (1 << BITS)))
+        else:
+            terms = terms.join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("p_lower")), "suffix")
+        found = terms.select("gram", (F.col("own") + F.col("back_off") * F.col("p_lower")).alias("p"))
+        lower = stored(found, f"probabilities-{order}")
     return lower
 
 
@@ -151,9 +155,9 @@ def classify(
     ids = trusted.select(trusted[id_column].cast("bigint").alias("trusted_id")).where("trusted_id is not null").distinct()
     texts = docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].cast("string").alias("text"))
     counts = stored(count_grams(texts.join(ids, texts["id"] == ids["trusted_id"], "left_semi")), "gram-counts")
-    table = probabilities(counts).toPandas()  # 2**20 rows, whatever the corpus
-    model = np.empty(len(table))
-    model[table["gram"]] = table["p"]
+    table = probabilities(counts).toArrow()  # 2**20 rows, whatever the corpus
+    model = np.empty(table.num_rows)
+    model[table["gram"].to_numpy()] = table["p"].to_numpy()
 
     scored = stored(
         perplexity(docs, [id_column, lang_column], text_column, model).select(
