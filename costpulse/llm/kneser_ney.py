@@ -154,7 +154,9 @@ def classify(
     """
     ids = trusted.select(trusted[id_column].cast("bigint").alias("trusted_id")).where("trusted_id is not null").distinct()
     texts = docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].cast("string").alias("text"))
-    counts = stored(count_grams(texts.join(ids, texts["id"] == ids["trusted_id"], "left_semi")), "gram-counts")
+    # Texts move to the ids at every size, so that the cost of a small run tells that of a large one.
+    learnt = texts.join(ids.hint("merge"), texts["id"] == ids["trusted_id"], "left_semi")
+    counts = stored(count_grams(learnt), "gram-counts")
     table = probabilities(counts).toArrow()  # 2**20 rows, whatever the corpus
     model = np.empty(table.num_rows)
     model[table["gram"].to_numpy()] = table["p"].to_numpy()
