@@ -55,7 +55,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BITS * ORDER, np.int64)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2 << 20):
             total += np.bincount(grams(batch.column("text"))[0], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
@@ -116,7 +116,7 @@ def perplexity(docs: DataFrame, keep: list[str], text_column: str, model: np.nda
     shared = docs.sparkSession.sparkContext.broadcast(np.log(model).astype(np.float32))  # 4 MB
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2 << 20):
             codes, owner = grams(batch.column("text"))
             sizes = np.bincount(owner, minlength=batch.num_rows)
             sums = np.bincount(owner, shared.value[codes], batch.num_rows)
