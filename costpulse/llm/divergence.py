@@ -103,13 +103,12 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(counts.sum(axis=1) > 0, np.sqrt(np.clip(terms.sum(axis=1) / 2, 0, 1)), 1.0)
 
 
-def language_references(docs: DataFrame, text: str, lang: str, word_share: float, lang_share: float) -> dict:
-    """Per language its character histogram and its common words with their counts, over all documents.
+def language_references(docs: DataFrame, text: str, lang: str, word_share: float) -> DataFrame:
+    """(of_lang, reference): each language's character classes and common words with their counts, over all documents.
 
     A common word makes up at least ``word_share`` of its language's words, so a
-    language has at most 1 / ``word_share`` of them; languages with less than
-    ``lang_share`` of all words have no reference of their own. Both bounds hold
-    for any corpus, and so the result fits in memory. Key null is the whole corpus.
+    language has at most 1 / ``word_share`` of them; ``others`` counts the rest.
+    The row of the null language describes the whole corpus.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,22 +140,47 @@ def language_references(docs: DataFrame, text: str, lang: str, word_share: float
         .agg(F.sum("n").alias("n")),
         "word-counts",
     )
-    totals = counts.where("not is_class").groupBy("lang").agg(F.sum("n").alias("total"))
-    everything = totals.agg(F.sum("total")).first()[0] or 0
-    large = {r.lang: r.total for r in totals.where(F.col("total") >= max(1.0, lang_share * everything)).collect() if r.lang is not None}
-    references = {}
     of_all = counts.groupBy("word", "is_class").agg(F.sum("n").alias("n"))
-    for name, total in [*large.items(), (None, everything)]:
-        own = of_all if name is None else counts.where(F.col("lang") == name)
-        rows = own.where(F.col("is_class") | (F.col("n") >= max(1.0, word_share * total))).collect()
-        classes = {int(r.word): r.n for r in rows if r.is_class}
-        common = {r.word: r.n for r in sorted(rows, key=lambda r: r.word) if not r.is_class}
-        references[name] = (
-            np.array([classes.get(c, 0) for c in COMPARED], np.float64),
-            list(common),
-            np.array([*common.values(), total - sum(common.values())], np.float64),
-        )
-    return references
+    counts = counts.where("lang is not null").unionByName(of_all.withColumn("lang", F.lit(None).cast("string")))
+    totals = counts.groupBy(F.col("lang").alias("of_lang")).agg(F.sum(F.when(~F.col("is_class"), F.col("n"))).alias("total"))
+    totals = F.broadcast(stored(totals, "word-totals"))  # a name and a number per language
+    counted_word = F.struct("word", "n")
+    common = ~F.col("is_class") & (F.col("n") >= F.greatest(F.lit(1.0), word_share * F.col("total")))
+    rows = counts.join(totals, counts["lang"].eqNullSafe(totals["of_lang"])).where(F.col("is_class") | common)
+    found = rows.groupBy("of_lang").agg(
+        F.collect_list(F.when(F.col("is_class"), counted_word)).alias("classes"),
+        F.sort_array(F.collect_list(F.when(common, counted_word))).alias("words"),
+        (F.coalesce(F.max("total"), F.lit(0)) - F.coalesce(F.sum(F.when(common, F.col("n"))), F.lit(0))).alias("others"),
+    )
+    return stored(found.select("of_lang", F.struct("classes", "words", "others").alias("reference")), "references")
+
+
+def by_language(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, dict]]:
+    """The rows of each language in a batch, and its reference."""
+    langs = batch.column("lang").dictionary_encode()
+    own = pc.fill_null(langs.indices, len(langs.dictionary)).to_numpy()
+    for i in np.unique(own):
+        rows = np.flatnonzero(own == i)
+        yield rows, batch.column("reference")[int(rows[0])].as_py()
+
+
+def word_distances(batch: pa.RecordBatch, codes: np.ndarray, owner: np.ndarray, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the distance of its common words to its language's, and what that is for a text without any."""
+    n = batch.num_rows
+    found, without = np.zeros(n), np.zeros(n)
+    spoken = plain(distinct)
+    for rows, reference in by_language(batch):
+        common = pa.array([w["word"] for w in reference["words"]], pa.string())
+        counts = np.array([*(w["n"] for w in reference["words"]), reference["others"]], np.float64)
+        known = pc.fill_null(pc.index_in(spoken, common), len(common)).to_numpy()
+        place = np.full(n, -1)
+        place[rows] = np.arange(len(rows))
+        own = place[owner] >= 0
+        cells = place[owner[own]] * len(counts) + known[codes[own]]
+        seen = np.bincount(cells, minlength=len(rows) * len(counts)).reshape(len(rows), -1)
+        found[rows] = distance(seen, counts)
+        without[rows] = distance(np.eye(len(counts))[-1:], counts)[0]
+    return found, without
 
 
 MEASURES = StructType(
@@ -176,7 +200,6 @@ def judge(
     min_chars: int = 200,
     min_words: int = 50,
     word_share: float = 0.002,
-    lang_share: float = 0.001,
 ) -> DataFrame:
     """One row per document: the columns ``keep`` in a struct ``row``, and its measures and verdict.
 
@@ -186,11 +209,17 @@ def judge(
     of its language than the given Jensen-Shannon distances. Either test is skipped
     for texts too short for a stable histogram (``min_chars``, ``min_words``).
 
-    References are counted over all documents of a language. A null language, and
-    one with under ``lang_share`` of all words, is compared with the whole corpus. A
-    null text counts as empty and so fails. An empty table gives no rows.
+    References are counted over all documents of a language, however few. A null
+    language is compared with the whole corpus. A null text counts as empty and so
+    fails. An empty table gives no rows.
     """
-    references = language_references(docs, text_column, lang_column, word_share, lang_share)
+    references = language_references(docs, text_column, lang_column, word_share)
+    chosen = docs.select(
+        F.struct(*[docs[c] for c in keep]).alias("row"),
+        docs[text_column].cast("string").alias("text"),
+        docs[lang_column].cast("string").alias("lang"),
+    )
+    texts = chosen.join(references, chosen["lang"].eqNullSafe(references["of_lang"]), "left")
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -200,20 +229,11 @@ def judge(
             words = np.bincount(owner, minlength=n)
             repeats = repeated_words(codes, owner, n)
             failed = (words < 10) | (100 * repeats > 20 * words)
-            by_class, by_word = np.zeros(n), np.zeros(n)
-            names = np.array([x if x in references else None for x in batch.column("lang").to_pylist()], object)
-            spoken = plain(distinct)
-            for name in set(names.tolist()):
-                rows = np.flatnonzero(names == name)
-                classes, common, counts = references[name]
-                by_class[rows] = distance(kinds[rows][:, COMPARED], classes)
-                known = pc.fill_null(pc.index_in(spoken, pa.array(common, pa.string())), len(common)).to_numpy()
-                place = np.full(n, -1)
-                place[rows] = np.arange(len(rows))
-                own = place[owner] >= 0
-                cells = place[owner[own]] * len(counts) + known[codes[own]]
-                seen = np.bincount(cells, minlength=len(rows) * len(counts)).reshape(len(rows), -1)
-                by_word[rows] = distance(seen, counts)
+            by_word, _ = word_distances(batch, codes, owner, distinct)
+            by_class = np.zeros(n)
+            for rows, reference in by_language(batch):
+                classes = {int(c["word"]): c["n"] for c in reference["classes"]}
+                by_class[rows] = distance(kinds[rows][:, COMPARED], np.array([classes[c] for c in COMPARED], np.float64))
             characters = kinds[:, 1:].sum(axis=1)
             odd = (characters >= min_chars) & (by_class > max_class_distance)
             odd |= (words >= min_words) & (by_word > max_word_distance)
@@ -225,9 +245,4 @@ def judge(
                 [batch.column("row"), *map(pa.array, columns)], names=["row", *MEASURES.names]
             )
 
-    chosen = docs.select(
-        F.struct(*[docs[c] for c in keep]).alias("row"),
-        docs[text_column].cast("string").alias("text"),
-        docs[lang_column].cast("string").alias("lang"),
-    )
-    return chosen.mapInArrow(judged, StructType([chosen.schema["row"], *MEASURES]))
+    return texts.mapInArrow(judged, StructType([chosen.schema["row"], *MEASURES]))

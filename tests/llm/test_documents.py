@@ -162,6 +162,20 @@ def test_quality_measures(docs):
     assert rows[7, 12000].kept
 
 
+def prose(seed: int, common: str, letters: str, n: int = 150) -> str:
+    """Made-up text: two fifths common words, the rest random strings of the given letters."""
+    rng = np.random.default_rng(seed)
+    rare = ["".join(rng.choice(list(letters), 7)) for _ in range(n)]
+    return " ".join(str(rng.choice(common.split())) if rng.random() < 0.4 else word for word in rare)
+
+
+def test_rare_languages_have_references_of_their_own(spark):
+    rows = [(i, prose(i, "the of and to in that is was", "abcdefghiklmnorstu", 6000), "en") for i in range(100)]
+    rows += [(i, prose(i, "и в не на я что он с", "абвгдежзиклмнопрст", 45), "ru") for i in range(100, 108)]
+    found = divergence.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), ["doc_id"]).collect()
+    assert {r.row.doc_id for r in found if r.kept} == set(range(108))
+
+
 def test_distance_is_bounded_and_zero_for_equal_histograms():
     reference = np.array([1.0, 2.0, 1.0])
     found = divergence.distance(np.array([[2, 4, 2], [0, 0, 0], [0, 0, 9]]), reference)
