@@ -183,6 +183,40 @@ def word_distances(batch: pa.RecordBatch, codes: np.ndarray, owner: np.ndarray,
     return found, without
 
 
+def word_limits(texts: DataFrame, min_words: int) -> DataFrame:
+    """(limit_lang, limits): the largest word distance of each language's texts, by the binary logarithm of their length.
+
+    Short texts lie further from their language than long ones, so each length has
+    a limit of its own. It leaves room for the spread of the language's texts, which
+    the lower half tells, as texts in a wrong language lie in the upper one. It
+    stays below the distance of a text without any common word, unless many of the
+    language's own texts have none: then their lack tells nothing, and the limit is 1.
+    """
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            codes, owner, distinct = word_codes(batch.column("text"))
+            words = np.bincount(owner, minlength=batch.num_rows)
+            columns = [batch.column("lang"), *map(pa.array, (words, *word_distances(batch, codes, owner, distinct)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "n_words", "found", "without"])
+
+    distances = texts.select("lang", "text", "reference").mapInArrow(
+        measured, "lang string, n_words bigint, found double, without double"
+    )
+    spread = (
+        distances.where((F.col("n_words") >= min_words) & F.col("lang").isNotNull())
+        .groupBy("lang", F.floor(F.log2("n_words")).cast("int").alias("size"))
+        .agg(F.percentile_approx("found", [0.25, 0.5, 0.75], 1000).alias("q"), F.max("without").alias("without"))
+    )
+    low, middle, high = (F.col("q")[i] for i in range(3))
+    below = 0.98 * F.col("without")
+    # 4.5 times the distance from quartile to median is three standard deviations of a normal distribution.
+    room = F.greatest((middle + F.col("without")) / 2, middle + 4.5 * (middle - low))
+    limit = F.when(high < below, F.least(below, room)).otherwise(1.0)
+    limits = spread.groupBy(F.col("lang").alias("limit_lang")).agg(F.collect_list(F.struct("size", limit.alias("most"))).alias("limits"))
+    return stored(limits, "word-limits")
+
+
 MEASURES = StructType(
     [StructField(n, LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     + [StructField("base_failed", BooleanType()), StructField("kept", BooleanType())]
@@ -205,13 +239,15 @@ def judge(
 
     A document fails outright with under 10 words, or when over a fifth of its
     words lie in 5-word windows that occur twice or more in it. Otherwise it is
-    kept unless its character classes or its common words lie further from those
-    of its language than the given Jensen-Shannon distances. Either test is skipped
-    for texts too short for a stable histogram (``min_chars``, ``min_words``).
+    kept unless its character classes lie further than ``max_class_distance`` from
+    those of its language, or its common words further than nearly all texts of its
+    language and length do (Jensen-Shannon distances). Either test is skipped for
+    texts too short for a stable histogram (``min_chars``, ``min_words``).
 
     References are counted over all documents of a language, however few. A null
-    language is compared with the whole corpus. A null text counts as empty and so
-    fails. An empty table gives no rows.
+    language is compared with the whole corpus, its words up to
+    ``max_word_distance``. A null text counts as empty and so fails. An empty table
+    gives no rows.
     """
     references = language_references(docs, text_column, lang_column, word_share)
     chosen = docs.select(
@@ -220,6 +256,8 @@ def judge(
         docs[lang_column].cast("string").alias("lang"),
     )
     texts = chosen.join(references, chosen["lang"].eqNullSafe(references["of_lang"]), "left")
+    limits = word_limits(texts, min_words)
+    texts = texts.join(limits, texts["lang"] == limits["limit_lang"], "left").select("row", "text", "lang", "reference", "limits")
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -230,13 +268,17 @@ def judge(
             repeats = repeated_words(codes, owner, n)
             failed = (words < 10) | (100 * repeats > 20 * words)
             by_word, _ = word_distances(batch, codes, owner, distinct)
-            by_class = np.zeros(n)
+            by_class, most = np.zeros(n), np.full(n, max_word_distance)
+            sizes = np.frexp(words)[1] - 1
             for rows, reference in by_language(batch):
                 classes = {int(c["word"]): c["n"] for c in reference["classes"]}
                 by_class[rows] = distance(kinds[rows][:, COMPARED], np.array([classes[c] for c in COMPARED], np.float64))
+                if batch.column("lang")[int(rows[0])].is_valid:
+                    own = {x["size"]: x["most"] for x in batch.column("limits")[int(rows[0])].as_py() or []}
+                    most[rows] = [own.get(size, 1.0) for size in sizes[rows].tolist()]
             characters = kinds[:, 1:].sum(axis=1)
             odd = (characters >= min_chars) & (by_class > max_class_distance)
-            odd |= (words >= min_words) & (by_word > max_word_distance)
+            odd |= (words >= min_words) & (by_word > most)
             columns = [
                 words, characters - kinds[:, SPACE], kinds[:, SYMBOL], repeated_lines(texts), repeats,
                 failed, ~failed & ~odd, by_class, by_word,

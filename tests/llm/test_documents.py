@@ -169,6 +169,17 @@ def prose(seed: int, common: str, letters: str, n: int = 150) -> str:
     return " ".join(str(rng.choice(common.split())) if rng.random() < 0.4 else word for word in rare)
 
 
+def test_texts_in_another_language_are_rejected(spark):
+    english, german = "the of and to in that is was for with", "der die und das ist nicht ein zu mit von"
+    rows = [(i, prose(i, english, "abcdefghiklmnorstu"), "en") for i in range(200)]
+    rows += [(i, prose(i, german, "abcdefghiklmnorstu"), "de") for i in range(200, 400)]
+    rows += [(i, prose(i, german, "abcdefghiklmnorstu"), "en") for i in range(400, 405)]
+    rows += [(i, prose(i, english, "abcdefghiklmnorstu"), "de") for i in range(405, 410)]
+    found = divergence.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), ["doc_id"]).collect()
+    kept = {r.row.doc_id for r in found if r.kept}
+    assert not kept & set(range(400, 410)) and len(kept) >= 396
+
+
 def test_rare_languages_have_references_of_their_own(spark):
     rows = [(i, prose(i, "the of and to in that is was", "abcdefghiklmnorstu", 6000), "en") for i in range(100)]
     rows += [(i, prose(i, "и в не на я что он с", "абвгдежзиклмнопрст", 45), "ru") for i in range(100, 108)]
