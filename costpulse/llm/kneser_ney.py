@@ -1,4 +1,4 @@
-"""Quality classifier: perplexity under a character model of trusted text, judged per language."""
+"""Quality classifier: perplexity under a character and a word model of trusted text, judged per language."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costpulse.llm.batches import text_slices, utf8_parts
 from costpulse.llm.storage import stored
+from costpulse.llm.word_model import discounts, word_scores
 
-#: Characters fall into 32 classes, so an n-gram of order 4 is one of 2**20 and the whole model has a fixed size.
+#: Characters fall into 32 classes, so an n-gram of order 4 is one of 2**20 and the character model has a fixed size.
 ORDER, BITS = 4, 5
 START, SPACE, DIGIT, STOP, SYMBOL, WIDE = 0, 27, 28, 29, 30, 31
 
@@ -63,17 +64,6 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(counted, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """Discounts of n-grams seen once, twice, and more often, from how many are seen 1 to 4 times."""
-    times = {r.n: r.grams for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("grams")).collect()}
-    n1, n2, n3, n4 = (times.get(i, 0) for i in range(1, 5))
-    if not (n1 and n2 and n3 and n4):
-        return [0.5, 1.0, 1.5]
-    y = n1 / (n1 + 2 * n2)
-    found = 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3
-    return [min(max(d, 0.05), i + 0.95) for i, d in enumerate(found)]
-
-
 def probabilities(counts: DataFrame) -> DataFrame:
     """(gram, p) for every possible n-gram: p of its last character after the others.
 
@@ -87,7 +77,7 @@ def probabilities(counts: DataFrame) -> DataFrame:
         orders[order] = orders[order + 1].groupBy(kept.alias("gram")).agg(F.count("*").alias("n"))
     lower = None
     for order in range(1, ORDER + 1):
-        d1, d2, d3 = _discounts(orders[order])
+        d1, d2, d3 = discounts(orders[order])
         cut = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
         context = F.shiftright("gram", BITS)
         totals = orders[order].groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(cut).alias("freed"))
@@ -142,18 +132,28 @@ def classify(
     margin: float = 1.1,
     min_chars: int = 100,
 ) -> DataFrame:
-    """(doc_id, lang, n_chars, perplexity, max_perplexity, kept) for every row of ``docs``.
+    """(doc_id, lang, n_chars, perplexity, max_perplexity, word_perplexity, max_word_perplexity, single_perplexity,
+    min_single_perplexity, kept) for every row of ``docs``.
 
-    ``trusted`` holds the ids of the documents that the model learns from, all of
-    them. A document is kept unless its perplexity exceeds ``margin`` times the given
+    ``trusted`` holds the ids of the documents that the models learn from, all of
+    them. Characters tell odd spelling, words tell odd vocabulary and order. A
+    document is kept unless either perplexity exceeds ``margin`` times the given
     quantile among trusted documents of its language; a null language is one of
-    its own, and a language without trusted text uses the quantile of all. Texts
+    its own, and a language without trusted text uses the quantile of all. A common
+    word repeated over and over is never unlikely, so a document also fails when its
+    words, each by itself, are likelier than in nearly all trusted ones. Texts
     shorter than ``min_chars`` vary too much to be judged and are kept, except that
     null and empty ones are not. Repeated ids each keep their row. Without any
     trusted text nothing longer is rejected. An empty table gives no rows.
+
+    A word model knows the texts it learnt by heart. Each half of the trusted texts
+    therefore has a model, which scores the other half; other texts get the mean.
     """
     ids = trusted.select(trusted[id_column].cast("bigint").alias("trusted_id")).where("trusted_id is not null").distinct()
-    texts = docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].cast("string").alias("text"))
+    text_key = F.xxhash64(docs[text_column].cast("string"))
+    texts = docs.select(
+        docs[id_column].cast("bigint").alias("id"), docs[text_column].cast("string").alias("text"), text_key.alias("text_key")
+    ).withColumn("half", F.col("text_key").bitwiseAND(1))
     # Texts move to the ids at every size, so that the cost of a small run tells that of a large one.
     learnt = texts.join(ids.hint("merge"), texts["id"] == ids["trusted_id"], "left_semi")
     counts = stored(count_grams(learnt), "gram-counts")
@@ -161,21 +161,58 @@ def classify(
     model = np.empty(table.num_rows)
     model[table["gram"].to_numpy()] = table["p"].to_numpy()
 
+    keyed = docs.select(
+        docs[id_column].cast("bigint").alias("doc_id"),
+        docs[lang_column].cast("string").alias("lang"),
+        docs[text_column].cast("string").alias("text"),
+        text_key.alias("text_key"),
+    )
+    spelt = perplexity(keyed, ["doc_id", "lang", "text_key"], "text", model).select("row.*", "n_chars", "perplexity")
+    words = word_scores(texts, learnt)
+
+    def perplexity_of(score: str) -> Column:
+        first, second = F.col(f"{score}0"), F.col(f"{score}1")
+        other_half = F.when(F.col("text_key").bitwiseAND(1) == 0, second).otherwise(first)
+        return F.exp(-F.when(F.col("trusted_id").isNotNull(), other_half).otherwise((first + second) / 2))
+
     scored = stored(
-        perplexity(docs, [id_column, lang_column], text_column, model).select(
-            F.col(f"row.{id_column}").cast("bigint").alias("doc_id"),
-            F.col(f"row.{lang_column}").cast("string").alias("lang"),
+        spelt.join(words, "text_key", "left")
+        .join(ids, F.col("doc_id") == ids["trusted_id"], "left")
+        .select(
+            "doc_id",
+            "lang",
             "n_chars",
             "perplexity",
+            perplexity_of("score").alias("word_perplexity"),
+            perplexity_of("single").alias("single_perplexity"),
+            F.col("trusted_id").isNotNull().alias("trusted"),
         ),
         "perplexity",
     )
-    judged = scored.join(ids, scored["doc_id"] == ids["trusted_id"], "left_semi").where(F.col("n_chars") >= min_chars)
-    limit = F.percentile_approx("perplexity", quantile, 10000) * margin
-    limits = judged.groupBy(F.col("lang").alias("limit_lang")).agg(limit.alias("own_limit"))
-    overall = judged.agg(limit.alias("limit")).first()[0]
-    most = F.coalesce("own_limit", F.lit(overall).cast("double"), F.lit(float("inf")))
-    passed = (F.col("n_chars") > 0) & ((F.col("n_chars") < min_chars) | (F.col("perplexity") <= most))
+    judged = scored.where(F.col("trusted") & (F.col("n_chars") >= min_chars))
+    measures = {
+        "perplexity": F.percentile_approx("perplexity", quantile, 10000) * margin,
+        "word_perplexity": F.percentile_approx("word_perplexity", quantile, 10000) * margin,
+        "single_perplexity": F.percentile_approx("single_perplexity", 1 - quantile, 10000) / margin,
+    }
+    found = [limit.alias(f"limit_{name}") for name, limit in measures.items()]
+    limits = judged.groupBy(F.col("lang").alias("limit_lang")).agg(*found)
+    overall = judged.agg(*found).first()
+    most, most_words, least = (
+        F.coalesce(f"limit_{name}", F.lit(of_all).cast("double"), F.lit(none))
+        for name, of_all, none in zip(measures, overall, (float("inf"), float("inf"), 0.0))
+    )
+    usual = (F.col("perplexity") <= most) & (F.col("word_perplexity") <= most_words) & (F.col("single_perplexity") >= least)
+    passed = (F.col("n_chars") > 0) & ((F.col("n_chars") < min_chars) | usual)
     return scored.join(limits, scored["lang"].eqNullSafe(limits["limit_lang"]), "left").select(
-        "doc_id", "lang", "n_chars", "perplexity", most.alias("max_perplexity"), F.coalesce(passed, F.lit(False)).alias("kept")
+        "doc_id",
+        "lang",
+        "n_chars",
+        "perplexity",
+        most.alias("max_perplexity"),
+        "word_perplexity",
+        most_words.alias("max_word_perplexity"),
+        "single_perplexity",
+        least.alias("min_single_perplexity"),
+        F.coalesce(passed, F.lit(False)).alias("kept"),
     )

@@ -254,3 +254,13 @@ def test_character_model_is_a_distribution_and_rejects_noise(spark):
     sums = kneser_ney.probabilities(kneser_ney.count_grams(docs)).groupBy(F.shiftright("gram", 5)).agg(F.sum("p").alias("p"))
     low, high = sums.agg(F.min("p"), F.max("p")).first()
     assert low == pytest.approx(1) and high == pytest.approx(1)
+
+
+def test_ordinary_words_repeated_are_rejected(spark):
+    common = "the of and to in that is was for with"
+    rows = [(i, prose(i, common, "aeinst"), "en") for i in range(100)]
+    rows += [(100 + i, " ".join([word] * 100), "en") for i, word in enumerate(common.split())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = kneser_ney.classify(docs, docs.where("doc_id < 80").select("doc_id")).collect()
+    kept = {r.doc_id for r in found if r.kept}
+    assert max(kept) < 100 and len(kept) >= 95
