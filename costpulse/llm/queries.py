@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costpulse.llm import divergence, edit_counts, embeddings, kneser_ney, lattice, mixing, packing, simhash, suffix_dedup, token_files
+from costpulse.llm import (
+    divergence,
+    edit_counts,
+    embeddings,
+    kneser_ney,
+    lattice,
+    lexical_search,
+    mixing,
+    packing,
+    simhash,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
 from costpulse.llm.tokens import default_tokenizer
 from costpulse.plans.workspace import new_job_folder
 
@@ -91,3 +104,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, of all documents."""
+    index = lexical_search.build_index(table(spark, folder, "documents"))
+    return lexical_search.rank(index, table(spark, folder, "benchmark"), k=50)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity, learning from the labels of three quarters of them."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.learn(docs, table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model, score_column="score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
