@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from costpulse.functions.dates import parse_iso_day
 from costpulse.operators import alerts as alert_ops
-from costpulse.operators import cleaning, planning, quality, reporting, summary, timeline, upsert
+from costpulse.operators import arrivals, cleaning, outlook, planning, quality, reporting, summary, timeline, upsert
 from costpulse.operators.ordering import with_global_position
-from costpulse.plans import pipeline
+from costpulse.plans import alert_record, pipeline
 from costpulse.plans.workspace import new_job_folder
 from costpulse.sources import csv_io, schemas, tables
 
@@ -413,8 +413,66 @@ def latest_telemetry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.merge_latest(current, arrivals)
 
 
+def funding_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    last_day = outlook.last_valid_day(valid_rows(spark, folder))
+    return outlook.funding_outlook(
+        tables.read_project_plans(spark, folder), summary.latest_snapshot(fact_rows(spark, folder)), last_day)
+
+
+def stage_slippage(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.stage_slippage(
+        tables.read_project_plans(spark, folder), tables.read_lifecycle_stages(spark, folder), valid_rows(spark, folder))
+
+
+def supplier_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.supplier_lead_times(clean_rows(spark, folder))
+
+
+def finished_plans(spark: SparkSession, folder: str) -> DataFrame:
+    last_day = outlook.last_valid_day(valid_rows(spark, folder))
+    return outlook.finished_plans(tables.read_project_plans(spark, folder), last_day)
+
+
+def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.alert_backtest(fact_rows(spark, folder), finished_plans(spark, folder))
+
+
+def overrun_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Final overruns predicted from the rows before hardware procurement was due to begin."""
+    cuts = outlook.forecast_cuts(tables.read_project_plans(spark, folder))
+    cuts = cuts.where(F.col("cut") <= F.lit(outlook.last_valid_day(valid_rows(spark, folder))).cast("date"))
+    raw = raw_telemetry(spark, folder)
+    before_cut = raw.join(cuts, "project_id").where(parse_iso_day("date") < F.col("cut")).drop("cut")
+    early = pipeline.daily_fact(pipeline.clean_master(before_cut, keep_sequence=True))
+    return outlook.overrun_forecast(
+        summary.executive_summary(early, ordered=False), summary_rows(spark, folder, ordered=False), finished_plans(spark, folder))
+
+
+def month_close_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.month_close_adjustments(raw_telemetry(spark, folder))
+
+
+def double_counted_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.double_counted_spend(raw_telemetry(spark, folder))
+
+
 # ---------------------------------------------------------------- jobs that write
 
+def quarantine_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rows that the clean table cannot take to a table of their own; return it."""
+    return arrivals.run_quarantine(raw_telemetry(spark, folder), new_job_folder(spark, "quarantine"))
+
+
+def alert_changes(spark: SparkSession, folder: str, since: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Alert news since the report of ``since``, which knew only the rows received by then."""
+    record = new_job_folder(spark, "alert-record")
+    raw = raw_telemetry(spark, folder)
+    for rows in (raw.where(F.col("received_at") <= F.lit(since).cast("timestamp_ntz")), raw):
+        fact = pipeline.daily_fact(pipeline.clean_master(rows, keep_sequence=True))
+        changes = alert_record.report_changes(alert_ops.alert_log(fact, ordered=False), record)
+    return changes
+
+
 def clean_master(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and write the clean table; return it as written."""
     out = new_job_folder(spark, "clean-master")

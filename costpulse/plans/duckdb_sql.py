@@ -79,6 +79,11 @@ def _fill(c: str) -> str:
     return f"coalesce({c}, {_rnd(f'median({c}) OVER p', 6)}) AS {c}"
 
 
+def _sd(c: str) -> str:
+    """Sample deviation of a project's values; none where all are equal."""
+    return f"CASE WHEN min({c}) OVER p < max({c}) OVER p THEN stddev_samp({c}) OVER p END"
+
+
 def _cap(c: str, m: str, s: str) -> str:
     return f"CASE WHEN abs({c} - {m}) > 3 * {s} THEN {_rnd(f'{m} + 2.5 * {s}', 6)} ELSE {c} END AS {c}"
 
@@ -104,8 +109,8 @@ filled AS (
   FROM valid WINDOW p AS (PARTITION BY project_id)
 ),
 spread AS (
-  SELECT *, avg({A}) OVER p AS _ma, stddev_samp({A}) OVER p AS _sa,
-            avg({H}) OVER p AS _mh, stddev_samp({H}) OVER p AS _sh
+  SELECT *, avg({A}) OVER p AS _ma, {_sd(A)} AS _sa,
+            avg({H}) OVER p AS _mh, {_sd(H)} AS _sh
   FROM filled WINDOW p AS (PARTITION BY project_id)
 ),
 capped AS (
@@ -251,6 +256,71 @@ RAW_CSV_SQL = "SELECT " + ", ".join(
     for c in RAW_COLS
 ) + " FROM telemetry"
 
+MONTH_CLOSE_SQL = _fact_query(f"""
+, latest AS (
+  SELECT project_id, date, max((received_at, {A}))[2] AS now,
+         (max((received_at, {A})) FILTER (WHERE received_at < date_trunc('month', date) + INTERVAL 1 MONTH + INTERVAL 5 DAY))[2] AS booked
+  FROM valid WHERE {A} IS NOT NULL GROUP BY project_id, date
+),
+months AS (
+  SELECT project_id, strftime(date, '%Y-%m') AS month, coalesce({_money_sum('booked')}, 0.0) AS booked_usd,
+         {_money_sum('now')} AS current_usd, count(*) FILTER (WHERE booked IS NULL) AS late_days,
+         count(*) FILTER (WHERE booked <> now) AS restated_days
+  FROM latest GROUP BY project_id, month
+)
+SELECT project_id, month, booked_usd, current_usd, {_rnd('current_usd - booked_usd', 2)} AS adjustment_usd,
+       late_days, restated_days FROM months""")
+
+DOUBLE_COUNTED_SQL = _fact_query(f"""
+, days AS (
+  SELECT project_id, date, count(*) AS rows, count(DISTINCT row({', '.join(RAW_COLS)})) AS sent,
+         count(DISTINCT row({', '.join(RAW_COLS[:-1])})) AS contents, {_money_sum(A)} AS counted_usd,
+         {_rnd(f'(max((received_at, {A})) FILTER (WHERE {A} IS NOT NULL))[2]', 2)} AS latest_usd
+  FROM (SELECT * REPLACE ({_nan_free(A)} AS {A}) FROM parsed WHERE date IS NOT NULL)
+  GROUP BY project_id, date HAVING count(*) > 1
+)
+SELECT project_id, date, rows, rows - sent AS copies, sent - contents AS resent, contents - 1 AS restated,
+       counted_usd, latest_usd, {_rnd('counted_usd - latest_usd', 2)} AS excess_usd FROM days""")
+
+SUPPLIER_LEAD_TIMES_SQL = _fact_query(f"""
+, months AS (
+  SELECT region, deployment_status, month, count(*) AS reports, count(*) FILTER (WHERE {D} > 0) AS delayed_reports,
+         {_rnd(f'avg({D})', 4)} AS avg_delay_days, max({D}) AS max_delay_days
+  FROM clean GROUP BY region, deployment_status, month
+)
+SELECT m.*, {_rnd('m.avg_delay_days - b.avg_delay_days', 4)} AS avg_delay_change
+FROM months m LEFT JOIN months b
+  ON m.region IS NOT DISTINCT FROM b.region AND m.deployment_status IS NOT DISTINCT FROM b.deployment_status
+ AND b.month = strftime(CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')""")
+
+FUNDING_OUTLOOK_SQL = _alert_query(f"""
+, ahead AS (
+  SELECT project_id, region, planned_daily_budget AS budget, CAST(unnest(range(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM project_plans WHERE end_date > start_date
+)
+SELECT strftime(a.date, '%Y-%m') AS month, upper(trim(a.region, {WS})) AS region, count(DISTINCT a.project_id) AS projects,
+       {_money_sum('a.budget')} AS planned_usd, {_money_sum('a.budget * coalesce(s.burn_rate_pct, 1)')} AS expected_usd
+FROM ahead a LEFT JOIN snapshot s USING (project_id)
+WHERE a.date > (SELECT max(date) FROM valid) GROUP BY 1, 2""")
+
+ALERT_BACKTEST_SQL = _alert_query(f"""
+, judged AS (
+  SELECT f.project_id, f.date, f.overrun_pct, s.overrun_pct AS final, max(f.date) OVER (PARTITION BY f.project_id) AS last
+  FROM fact f JOIN snapshot s USING (project_id) JOIN project_plans p USING (project_id)
+  WHERE p.end_date > p.start_date AND p.end_date <= (SELECT max(date) FROM valid)
+),
+levels AS (SELECT CAST(unnest(range(1, 21)) AS DOUBLE) / 100 AS threshold),
+crossings AS (
+  SELECT threshold, project_id, any_value(final) > threshold AS confirmed,
+         date_diff('day', min(date) FILTER (WHERE overrun_pct > threshold), any_value(last)) AS lead
+  FROM levels, judged GROUP BY threshold, project_id
+)
+SELECT threshold, count(project_id) AS projects, count(lead) AS flagged, count(*) FILTER (WHERE confirmed) AS confirmed,
+       count(lead) - count(*) FILTER (WHERE confirmed) AS false_alarms,
+       {_rnd('count(*) FILTER (WHERE confirmed) / nullif(count(lead), 0)', 4)} AS precision,
+       CAST(median(lead) FILTER (WHERE confirmed) AS DOUBLE) AS median_lead_days
+FROM levels LEFT JOIN crossings USING (threshold) GROUP BY threshold""")
+
 
 def _measure_by_region() -> str:
     actual, planned = _money_sum(A), _money_sum(P)
@@ -547,4 +617,24 @@ UNION ALL SELECT 'summary', CAST(count(*) AS BIGINT), CAST(18 AS INTEGER) FROM s
         "WITH cal AS (" + q["plan_calendar"] + ") SELECT c.project_id, c.date, c.progress, "
         "coalesce((SELECT arg_max(s.stage, s.min_progress) FROM lifecycle_stages s "
         "WHERE s.min_progress <= c.progress), 'Planning') AS stage FROM cal c")
+    q["stage_slippage"] = f"""
+WITH planned AS (
+  SELECT project_id, stage, min(date) AS first, count(*) AS days FROM ({q["lifecycle_stage"]}) GROUP BY ALL
+),
+reported AS (
+  SELECT project_id, trim(deployment_status, {WS}) AS stage, min(date) AS first, count(DISTINCT date) AS days
+  FROM ({q["drop_invalid_dates"]}) GROUP BY ALL
+)
+SELECT project_id, stage, CAST(s.stage_order AS INTEGER) AS stage_order, p.first AS planned_start, r.first AS reported_start,
+       CAST(date_diff('day', p.first, r.first) AS INTEGER) AS slip_days,
+       coalesce(p.days, 0) AS planned_days, coalesce(r.days, 0) AS reported_days
+FROM planned p FULL JOIN reported r USING (project_id, stage) JOIN lifecycle_stages s USING (stage)
+WHERE project_id IN (SELECT project_id FROM planned) AND project_id IN (SELECT project_id FROM reported WHERE project_id IS NOT NULL)"""
+    q |= {
+        "month_close_adjustments": MONTH_CLOSE_SQL,
+        "double_counted_spend": DOUBLE_COUNTED_SQL,
+        "supplier_lead_times": SUPPLIER_LEAD_TIMES_SQL,
+        "funding_outlook": FUNDING_OUTLOOK_SQL,
+        "alert_backtest": ALERT_BACKTEST_SQL,
+    }
     return q
