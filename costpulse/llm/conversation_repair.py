@@ -30,7 +30,7 @@ SPACES = " \t\n\v\f\r"
 DELETE, INSERT, KEEP, REROLE = "DIKR"
 DELETE_COST, INSERT_COST, REROLE_COST, TRUNCATED_COST = 4, 3, 3, 3
 #: Turns searched at once; longer conversations are joined at every state their pieces can meet in.
-PIECE = 32
+PIECE = 8
 #: The last role's initial, or "" at the start, with the role that an edit may give next.
 NEXT_ROLE = {"": "u", "s": "u", "u": "a", "a": "u"}
 LEGAL = {("", "s"), ("", "u"), ("s", "u"), ("u", "a"), ("a", "u")}
