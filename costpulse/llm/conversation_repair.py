@@ -13,7 +13,7 @@ over tasks until only its letters are left. Long ones are searched piece by piec
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
 from os.path import commonprefix
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from costpulse.llm.storage import stored
@@ -122,7 +123,13 @@ def _fault(text: Column) -> Column:
     return F.when(said == "", "b").when(F.right(said, F.lit(1)).isin(".", "!", "?"), "-").otherwise("t")
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mapped(rows: DataFrame, function: Callable, schema: StructType) -> DataFrame:
+    """``function`` over the batches of ``rows``, told the schema so that a batch may hold nulls alone."""
+    arrow = to_arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: function(batches, arrow), schema)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """For each conversation in a sorted partition, its turns' role initials and faults as text."""
     part = TaskContext.get().partitionId()
     rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
@@ -140,10 +147,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first, last = turn if first is None else first, turn
         yield pa.RecordBatch.from_pylist(
             [{"conv": conv, "part": part, "initials": "".join(initials), "faults": "".join(faults),
-              "first": first, "last": last, "distinct": distinct}])
+              "first": first, "last": last, "distinct": distinct}], schema)
 
 
-def _planned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _planned(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for row in batch.to_pylist():
@@ -164,7 +171,7 @@ def _planned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "illegal": len(initials) - 1 - legal, "cost": cost, "audit": audit,
             })
         if out:
-            yield pa.RecordBatch.from_pylist(out)
+            yield pa.RecordBatch.from_pylist(out, schema)
 
 
 def plan_repairs(
@@ -190,15 +197,17 @@ def plan_repairs(
     kind = turns.schema["conv"]
     numbers = [StructField(c, LongType()) for c in ("first", "last", "distinct")]
     texts = [StructField(c, StringType()) for c in ("initials", "faults")]
-    runs = ordered.select("conv", "turn", "role", "fault", "seen", "copies").mapInArrow(
-        _runs, StructType([kind, StructField("part", LongType()), *texts, *numbers]))
-    gathered = runs.groupBy("conv").agg(
+    runs = _mapped(
+        ordered.select("conv", "turn", "role", "fault", "seen", "copies"), _runs,
+        StructType([kind, StructField("part", LongType()), *texts, *numbers]))
+    # A set number of partitions, as the few bytes of a letter a turn would otherwise end in one task.
+    gathered = runs.repartition(partitions, "conv").groupBy("conv").agg(
         F.sort_array(F.collect_list(F.struct("part", "initials", "faults", "first", "last", "distinct"))).alias("runs"))
     planned = StructType([kind, *[StructField(c, LongType()) for c in COUNTS], StructField("audit", StringType())])
-    return stored(gathered.mapInArrow(_planned, planned).withColumnRenamed("conv", conversation), "conversation-repairs")
+    return stored(_mapped(gathered, _planned, planned).withColumnRenamed("conv", conversation), "conversation-repairs")
 
 
-def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _edited(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Apply each conversation's edits, which come before its turns, as the rows pass by."""
 
     def inserts(audit: str, at: int) -> Iterator[None]:
@@ -228,7 +237,7 @@ def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 add(INSERT, ROLES[NEXT_ROLE[last]], "")
                 at += 1
         if out:
-            yield pa.RecordBatch.from_pylist(out)
+            yield pa.RecordBatch.from_pylist(out, schema)
 
 
 def repaired_turns(
@@ -245,20 +254,20 @@ def repaired_turns(
     ordered = both.repartition("conv").sortWithinPartitions("conv", F.col("audit").isNull(), "turn", "role", "digest")
     schema = StructType(
         [turns.schema["conv"], StructField("position", LongType())] + [StructField(c, StringType()) for c in ("edit", "role", "text")])
-    edited = ordered.select("conv", "audit", "role", "text").mapInArrow(_edited, schema)
+    edited = _mapped(ordered.select("conv", "audit", "role", "text"), _edited, schema)
     return edited.withColumnRenamed("conv", conversation)
 
 
 def transcript_digests(turns: DataFrame, conversation: str = "conv_id") -> DataFrame:
     """SHA-256 of each repaired conversation's ``role:text`` lines, read as ``repaired_turns`` returns them."""
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
         for conv, own in groupby(rows, key=lambda r: r[0]):
             found = hashlib.sha256()
             for n, (_, role, text) in enumerate(own):
                 found.update(f"{chr(10) if n else ''}{role}:{text}".encode())
-            yield pa.RecordBatch.from_pylist([{conversation: conv, "sha256": found.hexdigest()}])
+            yield pa.RecordBatch.from_pylist([{conversation: conv, "sha256": found.hexdigest()}], schema)
 
     schema = StructType([turns.schema[conversation], StructField("sha256", StringType())])
-    return turns.select(conversation, "role", "text").mapInArrow(digests, schema)
+    return _mapped(turns.select(conversation, "role", "text"), digests, schema)
