@@ -1,20 +1,21 @@
-"""Incremental refresh of the clean table when new telemetry arrives.
+"""Incremental refresh of per-project tables when new telemetry arrives.
 
 Medians, caps, end dates and totals span a whole project, so one new row can
 change every row of its project. A refresh therefore recomputes each project
-that received rows, in full, from all of its raw rows.
-
-Both the raw store and the clean table are partitioned by a hash bucket of the
-project id. A refresh reads only the raw partitions of the buckets its new rows
-touch (partition pruning), recomputes every project in those buckets, and
-replaces just those bucket partitions of the clean table (dynamic partition
-overwrite); other buckets are neither read nor written. Raw rows are kept per
-load as well, so re-running a load replaces exactly what it wrote.
+that received or lost rows, in full, from all of its raw rows, and no other.
+
+The raw store and the tables are partitioned by a hash bucket of the project id,
+so a refresh reads and writes only the buckets of changed projects; the other
+projects in those buckets are copied as they are. Raw rows are kept per load, so
+re-running a load replaces exactly what it wrote. Every load also keeps the ids
+of all projects that it ever held: a corrected load can leave some out, and
+these have to be recomputed, or removed, as well.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -32,63 +33,102 @@ BUCKET_COLUMN = "project_bucket"
 # Number of project buckets; a refresh touches at most this many partitions.
 DEFAULT_BUCKETS = 64
 
+BUCKET_FIELD = T.StructField(BUCKET_COLUMN, T.IntegerType())
+STORED_RAW = T.StructType([*schemas.RAW_TELEMETRY.fields, BUCKET_FIELD, T.StructField(LOAD_COLUMN, T.LongType())])
+STORED_IDS = T.StructType([schemas.RAW_TELEMETRY[PROJECT_KEY], T.StructField(LOAD_COLUMN, T.LongType())])
+
 
 def project_bucket(key: str = PROJECT_KEY, buckets: int = DEFAULT_BUCKETS) -> Column:
     """Stable bucket of a project id in ``0 .. buckets - 1``."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def raw_store_path(root: str) -> str:
-    return os.path.join(root, "raw")
-
-
-def _dynamic_overwrite(df: DataFrame, path: str, *partition_columns: str) -> None:
-    """Replace only the partitions present in ``df``; a failed job leaves the old ones."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_columns).parquet(path))
-
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``; empty while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
-def store_raw(rows: DataFrame, root: str, load_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write one load of raw rows into its own folder; re-running a load replaces all of it."""
-    out = rows.select(*schemas.RAW_TELEMETRY.fieldNames()).withColumn(BUCKET_COLUMN, project_bucket(buckets=buckets))
-    folder = os.path.join(raw_store_path(root), f"{LOAD_COLUMN}={int(load_id)}")
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET_COLUMN).parquet(folder)
 
+def replace_partitions(df: DataFrame, path: str, partition_column: str) -> None:
+    """Replace only the partitions present in ``df``; a failed job leaves the old ones.
 
-def touched_buckets(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Buckets that received rows: at most ``buckets`` values, read to the driver."""
-    found = rows.select(project_bucket(buckets=buckets).alias("b")).distinct().collect()
-    return sorted(r["b"] for r in found)
+    The rows are dealt by partition value, so each gets few files; Spark splits a
+    value that holds much more than the others.
+    """
+    (df.hint("rebalance", partition_column).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path))
 
 
-def stored_raw(
-    spark: SparkSession, root: str, buckets: list[int] | None = None, load_id: int | None = None
-) -> DataFrame:
-    """Raw rows stored so far, pruned to ``buckets`` and to one load if given."""
-    stored = T.StructType(schemas.RAW_TELEMETRY.fields + [
-        T.StructField(BUCKET_COLUMN, T.IntegerType()), T.StructField(LOAD_COLUMN, T.LongType()),
-    ])
-    rows = spark.read.schema(stored).parquet(raw_store_path(root))
-    if buckets is not None:
-        rows = rows.filter(F.col(BUCKET_COLUMN).isin(buckets))
-    if load_id is not None:
-        rows = rows.filter(F.col(LOAD_COLUMN) == F.lit(int(load_id)))
-    return rows.drop(BUCKET_COLUMN, LOAD_COLUMN)
-
-
-def replaced_buckets(spark: SparkSession, root: str, load_id: int, buckets: int) -> list[int]:
-    """Buckets that an earlier run of this load wrote to; none before the first load."""
-    try:
-        return touched_buckets(stored_raw(spark, root, load_id=load_id), buckets)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
+@dataclass
+class Load:
+    """One load of raw rows on its way into the store at ``root``.
 
+    ``changed`` has the projects whose rows the load adds, replaces or withdraws, one
+    row each, and ``hit`` their buckets: at most ``buckets`` numbers.
+    """
 
-def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
-    """The bucketed clean table with its 27 columns."""
-    return spark.read.parquet(table).select(*schemas.CLEAN_MASTER.fieldNames())
+    root: str
+    rows: DataFrame
+    load_id: int
+    buckets: int = DEFAULT_BUCKETS
+
+    def __post_init__(self) -> None:
+        self.spark = self.rows.sparkSession
+        self.raw_path = os.path.join(self.root, "raw")
+        self.ids_path = os.path.join(self.root, "projects")
+        held = read_stored(self.spark, self.ids_path, STORED_IDS).filter(F.col(LOAD_COLUMN) == F.lit(self.load_id))
+        self.changed = self.rows.select(PROJECT_KEY).unionByName(held.select(PROJECT_KEY)).distinct()
+        found = self.changed.select(project_bucket(buckets=self.buckets).alias("b")).distinct().collect()
+        self.hit = sorted(r["b"] for r in found)
+
+    def _of_changed(self, df: DataFrame, how: str) -> DataFrame:
+        changed = self.changed.select(F.col(PROJECT_KEY).alias("_changed"))
+        return df.join(changed, df[PROJECT_KEY].eqNullSafe(changed["_changed"]), how)
+
+    def raw_rows(self) -> DataFrame:
+        """All raw rows of the changed projects: this load's and those of other loads, later ones included."""
+        columns = schemas.RAW_TELEMETRY.fieldNames()
+        others = read_stored(self.spark, self.raw_path, STORED_RAW).filter(
+            F.col(BUCKET_COLUMN).isin(self.hit) & (F.col(LOAD_COLUMN) != F.lit(self.load_id)))
+        return self._of_changed(others.select(*columns), "left_semi").unionByName(self.rows.select(*columns))
+
+    def store(self) -> None:
+        """Keep the load's rows; an earlier run of the same load is replaced whole.
+
+        The project ids are written first and only ever added to, so a run that stops
+        half-way leaves none out of the next run's ``changed``.
+        """
+        name = f"{LOAD_COLUMN}={int(self.load_id)}"
+        self.rows.select(PROJECT_KEY).distinct().write.mode("append").parquet(os.path.join(self.ids_path, name))
+        rows = self.rows.select(*schemas.RAW_TELEMETRY.fieldNames(), project_bucket(buckets=self.buckets).alias(BUCKET_COLUMN))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(BUCKET_COLUMN).parquet(os.path.join(self.raw_path, name)))
+
+    def replace_projects(self, fresh: DataFrame, table: str, schema: T.StructType) -> None:
+        """Put ``fresh`` in the place of all rows that ``table`` holds of the changed projects.
+
+        Each bucket gets a marker row without a project, so that one that has lost all
+        its rows is replaced too; ``read_projects`` leaves the markers out.
+        """
+        stored = read_stored(self.spark, table, T.StructType([*schema.fields, BUCKET_FIELD]))
+        kept = stored.filter(F.col(BUCKET_COLUMN).isin(self.hit) & F.col(PROJECT_KEY).isNotNull())
+        markers = self.spark.createDataFrame([(b,) for b in self.hit], T.StructType([BUCKET_FIELD]))
+        out = (
+            fresh.select(*schema.fieldNames(), project_bucket(buckets=self.buckets).alias(BUCKET_COLUMN))
+            .unionByName(self._of_changed(kept, "left_anti"))
+            .unionByName(markers, allowMissingColumns=True)
+        )
+        replace_partitions(out, table, BUCKET_COLUMN)
+
+
+def read_projects(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A table that ``Load.replace_projects`` keeps; empty before the first load."""
+    stored = read_stored(spark, table, T.StructType([*schema.fields, BUCKET_FIELD]))
+    return stored.filter(F.col(PROJECT_KEY).isNotNull()).select(*schema.fieldNames())
 
 
 def refresh_clean_table(
@@ -99,24 +139,21 @@ def refresh_clean_table(
     table: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Store ``new_rows`` and bring the clean table at ``table`` up to date.
-
-    Every project in a bucket that received rows, or that an earlier run of the same
-    load had given rows, is recomputed from all its stored raw rows, those of later
-    loads included. The recomputed rows are validated before anything is written,
-    and a failed check raises and leaves the table as it was; a corrected load
-    replaces the rejected one whole. Buckets without new rows are not touched. The first
-    load creates the table. Returns the whole table.
+    """Bring the clean table at ``table`` up to date with ``new_rows`` and store these under ``root``.
+
+    Every project that the load adds rows to, or that an earlier run of the same load
+    had given rows, is recomputed from all its raw rows. A project without rows left
+    leaves the table. The recomputed rows are validated first: a failed check raises,
+    and neither the store nor the table takes anything from the load, so later loads are
+    free to go on. The first load creates the table. Returns the whole table.
     """
-    before = replaced_buckets(spark, root, load_id, buckets)
-    store_raw(new_rows, root, load_id, buckets)
-    hit = sorted({*before, *touched_buckets(new_rows, buckets)})
-    if hit:
-        recomputed = clean_master(stored_raw(spark, root, hit)).persist(StorageLevel.MEMORY_AND_DISK)
+    load = Load(root, new_rows, load_id, buckets)
+    if load.hit:
+        recomputed = clean_master(load.raw_rows()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             quality.validate(recomputed)
-            _dynamic_overwrite(
-                recomputed.withColumn(BUCKET_COLUMN, project_bucket(buckets=buckets)), table, BUCKET_COLUMN)
+            load.store()
+            load.replace_projects(recomputed, table, schemas.CLEAN_MASTER)
         finally:
             recomputed.unpersist()
-    return read_clean_table(spark, table)
+    return read_projects(spark, table, schemas.CLEAN_MASTER)

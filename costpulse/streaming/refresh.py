@@ -2,12 +2,11 @@
 
 Per-project results (alerts, card contributions) depend on statistics over the
 whole project, and ordered windows are not allowed on a stream, so each
-micro-batch is handled with ``foreachBatch``: its rows are appended to a raw
-store, every project bucket it touches is recomputed from all of its stored
-rows with the batch operators, and those bucket partitions of the result table
-are replaced. The stream's checkpoint records progress; a re-run batch rewrites
-the same raw load and the same partitions, so a restart gives the same final
-table.
+micro-batch is handled with ``foreachBatch``: it becomes a load of the
+incremental refresh, which recomputes the projects that it touches from all of
+their stored rows with the batch operators and replaces their results. The stream's
+checkpoint records progress; a re-run batch rewrites the same load and the same
+projects, so a restart gives the same final table.
 """
 
 from __future__ import annotations
@@ -15,43 +14,27 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from costpulse.operators import alerts as alert_ops
 from costpulse.operators import reporting
-from costpulse.operators.windows import PROJECT_KEY
-from costpulse.plans.incremental import (
-    BUCKET_COLUMN,
-    DEFAULT_BUCKETS,
-    project_bucket,
-    store_raw,
-    stored_raw,
-    touched_buckets,
-)
+from costpulse.plans.incremental import DEFAULT_BUCKETS, Load, read_projects
 from costpulse.plans.pipeline import clean_master, daily_fact
 from costpulse.sources import schemas
 
+
 class ProjectResultStream:
     """Keeps a table keyed by ``project_id`` current from a telemetry stream.
 
     ``derive`` turns the daily fact of some projects into their rows of the
-    result table. Raw rows and results are partitioned by project bucket; each
-    micro-batch reads only the raw partitions of the buckets it touches,
-    recomputes every project in them and replaces those result partitions.
-    A marker row (no project) is written for every touched bucket, so a bucket
-    whose results all disappeared is replaced too; readers drop the markers.
+    result table. Rows without a project are stored but have no results.
     """
 
-    def __init__(self, state_dir: str, derive: Callable[[DataFrame], DataFrame], schema,
-                 key: str = PROJECT_KEY, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, state_dir: str, derive: Callable[[DataFrame], DataFrame], schema, buckets: int = DEFAULT_BUCKETS):
         self.state_dir = state_dir
         self.derive = derive
         self.schema = schema
-        self.key = key
         self.buckets = buckets
 
     @property
@@ -59,19 +42,11 @@ class ProjectResultStream:
         return os.path.join(self.state_dir, "result")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store_raw(batch, self.state_dir, batch_id, self.buckets)
-        hit = touched_buckets(batch, self.buckets)
-        if not hit:
-            return
-        rows = stored_raw(spark, self.state_dir, hit)
-        fact = daily_fact(clean_master(rows, key=self.key, keep_sequence=True))
-        fresh = self.derive(fact).select(*self.schema.fieldNames()).withColumn(
-            BUCKET_COLUMN, project_bucket(self.key, self.buckets))
-        markers = spark.createDataFrame([(b,) for b in hit], f"{BUCKET_COLUMN} int").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields], BUCKET_COLUMN)
-        (fresh.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET_COLUMN).parquet(self.result_dir))
+        load = Load(self.state_dir, batch, batch_id, self.buckets)
+        if load.hit:
+            fact = daily_fact(clean_master(load.raw_rows(), keep_sequence=True))
+            load.store()
+            load.replace_projects(self.derive(fact), self.result_dir, self.schema)
 
     def start(self, stream: DataFrame, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.process_batch).option(
@@ -82,13 +57,7 @@ class ProjectResultStream:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The result over all rows processed so far (empty before the first batch)."""
-        stored = T.StructType(self.schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-        try:
-            table = spark.read.schema(stored).parquet(self.result_dir)
-            table.limit(0).collect()
-        except AnalysisException:
-            return spark.createDataFrame([], self.schema)
-        return table.filter(F.col(self.key).isNotNull()).select(*self.schema.fieldNames())
+        return read_projects(spark, self.result_dir, self.schema)
 
 
 def breach_alert_stream(state_dir: str) -> ProjectResultStream:

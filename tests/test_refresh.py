@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from costpulse.operators import alerts, reporting
-from costpulse.plans import pipeline
+from costpulse.operators import alerts, quality, reporting
+from costpulse.plans import incremental, pipeline
 from costpulse.plans.incremental import refresh_clean_table
 from costpulse.sources import schemas
 from costpulse.streaming.refresh import (
@@ -40,6 +41,46 @@ def test_incremental_refresh_equals_full_run(spark, scratch_dir):
     assert _same(again, pipeline.clean_master(raw))
 
 
+def _refresh(spark, folder, rows, load_id):
+    return refresh_clean_table(spark, folder, frame(spark, rows), load_id, os.path.join(folder, "clean"), buckets=2)
+
+
+def _day(project, day, actual=10.0):
+    return row(project, f"2024-01-{day:02d}", 10.0, actual, 0.0)
+
+
+def test_a_corrected_load_withdraws_projects_it_no_longer_holds(spark, scratch_dir):
+    _refresh(spark, scratch_dir, [_day("A", 1), _day("B", 1), _day("C", 1)], 1)
+    _refresh(spark, scratch_dir, [_day("B", 2)], 2)
+    table = _refresh(spark, scratch_dir, [_day("C", 1)], 1)
+    found = sorted((r.project_id, r.date.day, r.total_planned_usd) for r in table.collect())
+    assert found == [("B", 2, 10.0), ("C", 1, 10.0)]
+    emptied = _refresh(spark, scratch_dir, [], 1)
+    assert [r.project_id for r in emptied.collect()] == ["B"]
+
+
+def test_a_rejected_load_leaves_nothing_behind(spark, scratch_dir):
+    _refresh(spark, scratch_dir, [_day("A", 1)], 1)
+    with pytest.raises(quality.ValidationError):
+        _refresh(spark, scratch_dir, [_day("A", 2, actual=-5.0)], 2)
+    table = _refresh(spark, scratch_dir, [_day("A", 3)], 3)
+    assert sorted(r.date.day for r in table.collect()) == [1, 3]
+
+
+def test_only_changed_projects_are_computed_again(spark, scratch_dir, monkeypatch):
+    _refresh(spark, scratch_dir, [_day(p, 1) for p in "ABCDEF"], 1)
+    seen = []
+
+    def spy(raw, **options):
+        seen.extend(r[0] for r in raw.select("project_id").distinct().collect())
+        return pipeline.clean_master(raw, **options)
+
+    monkeypatch.setattr(incremental, "clean_master", spy)
+    table = _refresh(spark, scratch_dir, [_day("C", 2)], 2)
+    assert seen == ["C"]
+    assert sorted(r.project_id for r in table.collect()) == list("ABCCDEF")
+
+
 def _land(spark, rows, landing, name):
     staged = os.path.join(landing, "_" + name)
     spark.createDataFrame(rows, schemas.RAW_TELEMETRY).coalesce(1).write.parquet(staged)
