@@ -77,10 +77,7 @@ CONTACT = r"\b[\w.+-]++@[\w-]+\.[\w.-]+|\+?\d(?:[ .()-]?\d){6,}"
 def redaction_recount(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents before and after contact details are replaced by a placeholder."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    trees = edit_counts.with_token_trees(docs, default_tokenizer())
-    edits = trees.withColumn("edits", edit_counts.pattern_edits(trees["text"], CONTACT, "[redacted]"))
-    counted = edit_counts.recount(edits, default_tokenizer())
-    return counted.select("doc_id", "n_tokens_before", "n_tokens", "n_leaves_read")
+    return edit_counts.recount_replaced(docs, default_tokenizer(), CONTACT, "[redacted]")
 
 
 def subword_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -221,8 +221,13 @@ def test_recount_equals_counting_the_edited_text(docs, tokenizer):
     pattern = r"stone|[a-z.]+@[a-z.]+| under |\n"
     trees = edit_counts.with_token_trees(docs, default_tokenizer(), leaf_words=4)
     edited = trees.withColumn("edits", edit_counts.pattern_edits(trees["text"], pattern, "Xy"))
-    found = Counter((r.doc_id, r.n_tokens_before, r.n_tokens) for r in edit_counts.recount(edited, default_tokenizer()).collect())
-    assert found == Counter((i, len(tokenizer(t)), len(tokenizer(re.sub(pattern, "Xy", t or "")))) for i, t, *_ in ROWS)
+    expected = Counter((i, len(tokenizer(t)), len(tokenizer(re.sub(pattern, "Xy", t or "")))) for i, t, *_ in ROWS)
+    clashing = docs.withColumns({"n_tokens": F.lit("old"), "n_leaves_read": F.lit("old")})
+    for counted in (
+        edit_counts.recount(edited, default_tokenizer()),
+        edit_counts.recount_replaced(clashing, default_tokenizer(), pattern, "Xy", leaf_words=4),
+    ):
+        assert Counter((r.doc_id, r.n_tokens_before, r.n_tokens) for r in counted.collect()) == expected
 
 
 def test_subword_scores(docs):
