@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costpulse.functions.dates import parse_iso_day
+from costpulse.functions.numeric import nan_to_null
 from costpulse.operators import alerts as alert_ops
-from costpulse.operators import arrivals, cleaning, outlook, planning, quality, reporting, summary, timeline, upsert
+from costpulse.operators import arrivals, cleaning, outlook, planning, quality, reporting, summary, timeline
 from costpulse.operators.ordering import with_global_position
 from costpulse.plans import alert_record, pipeline
+from costpulse.plans.upsert_table import merge_into_table
 from costpulse.plans.workspace import new_job_folder
 from costpulse.sources import csv_io, schemas, tables
 
@@ -33,6 +35,11 @@ def valid_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.drop_invalid_dates(raw_telemetry(spark, folder))
 
 
+def planned_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned spend of the valid rows. Cleaning fills and caps other columns only, so no project is gathered."""
+    return valid_rows(spark, folder).select(nan_to_null("planned_daily_spend_usd").alias("planned_daily_spend_usd"))
+
+
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean(raw_telemetry(spark, folder)).select(*schemas.CLEAN.fieldNames())
 
@@ -147,7 +154,8 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_regions(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.distinct_regions(clean_master_rows(spark, folder))
+    """Regions need no statistics of their project, so the valid rows are read as they are."""
+    return quality.distinct_regions(cleaning.normalize_text(valid_rows(spark, folder)))
 
 
 # ---------------------------------------------------------------- scoring
@@ -275,7 +283,7 @@ def total_actual_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_planned_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.total_planned_spend(fact_rows(spark, folder))
+    return reporting.total_planned_spend(planned_rows(spark, folder))
 
 
 def portfolio_burn_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,7 +338,7 @@ def daily_burn_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def planned_daily_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.planned_daily_baseline(fact_rows(spark, folder))
+    return reporting.planned_daily_baseline(planned_rows(spark, folder))
 
 
 def status_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,14 +357,23 @@ def fact_alert_join(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.fact_with_alert_dates(fact_rows(spark, folder))
 
 
+def watched_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact of the projects on any watchlist.
+
+    All statistics are per project, so the raw rows can be restricted before they
+    are cleaned and scored.
+    """
+    watched = reporting.project_slice(raw_telemetry(spark, folder), tables.read_watchlists(spark, folder))
+    return pipeline.daily_fact(pipeline.clean_master(watched, keep_sequence=True))
+
+
 def project_slice(spark: SparkSession, folder: str) -> DataFrame:
-    chosen = tables.read_watchlists(spark, folder)
-    return reporting.project_slice(fact_rows(spark, folder), chosen).select(
+    return watched_fact_rows(spark, folder).select(
         *ROW_ID, "planned_daily_spend_usd", "actual_daily_spend_usd", "overrun_pct", "health_score")
 
 
 def watchlist_portfolio(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.watchlist_portfolio(tables.read_watchlists(spark, folder), fact_rows(spark, folder))
+    return reporting.watchlist_portfolio(tables.read_watchlists(spark, folder), watched_fact_rows(spark, folder))
 
 
 def portfolio_measures_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,9 +425,9 @@ def plan_adherence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_telemetry_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    arrivals = valid_rows(spark, folder).select(*schemas.RAW_TELEMETRY.fieldNames())
-    current = spark.createDataFrame([], arrivals.schema)
-    return upsert.merge_latest(current, arrivals)
+    """Merge the telemetry into a stored table of current rows, which starts empty here."""
+    table = new_job_folder(spark, "current-telemetry")
+    return merge_into_table(spark, table, raw_telemetry(spark, folder))
 
 
 def funding_outlook(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from costpulse.operators import alerts, quality, reporting
 from costpulse.plans import incremental, pipeline
 from costpulse.plans.incremental import refresh_clean_table
+from costpulse.plans.upsert_table import merge_into_table
 from costpulse.sources import schemas
 from costpulse.streaming.refresh import (
     breach_alert_stream,
@@ -81,6 +83,17 @@ def test_only_changed_projects_are_computed_again(spark, scratch_dir, monkeypatc
     assert sorted(r.project_id for r in table.collect()) == list("ABCCDEF")
 
 
+def test_loads_merge_into_the_stored_table_in_any_order(spark, scratch_dir):
+    first = [_day("A", 1, 10.0), _day("A", 2, 20.0), row("A", "no date", 10.0, 1.0, 0.0)]
+    restated = row("A", "2024-01-02", 10.0, 25.0, 0.0, received=dt.datetime(2024, 2, 3))
+    second = [restated, restated, row("B", "2024-02-01", 10.0, 30.0, 0.0)]
+    expected = [("A", "2024-01-01", 10.0), ("A", "2024-01-02", 25.0), ("B", "2024-02-01", 30.0)]
+    for name, loads in {"forward": [first, second], "backward": [second, first, second, []]}.items():
+        for rows in loads:
+            table = merge_into_table(spark, os.path.join(scratch_dir, name), frame(spark, rows))
+        assert sorted((r.project_id, str(r.date), r.actual_daily_spend_usd) for r in table.collect()) == expected
+
+
 def _land(spark, rows, landing, name):
     staged = os.path.join(landing, "_" + name)
     spark.createDataFrame(rows, schemas.RAW_TELEMETRY).coalesce(1).write.parquet(staged)
