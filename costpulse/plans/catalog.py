@@ -527,16 +527,12 @@ def export_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     out = new_job_folder(spark, "star-schema")
-    paths = csv_io.star_schema_paths(out)
-    pipeline.run_clean_master(spark, raw_telemetry(spark, folder), paths["clean"])
-    return pipeline.run_publish_star_schema(spark, paths["clean"], out)
+    return pipeline.run_star_schema(spark, raw_telemetry(spark, folder), out)
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     out = new_job_folder(spark, "star-schema")
-    paths = csv_io.star_schema_paths(out)
-    pipeline.run_clean_master(spark, raw_telemetry(spark, folder), paths["clean"])
-    pipeline.run_publish_star_schema(spark, paths["clean"], out)
+    pipeline.run_star_schema(spark, raw_telemetry(spark, folder), out)
     return csv_io.star_schema_sizes(spark, out)
 
 

@@ -7,10 +7,11 @@ functions named ``run_*`` start Spark jobs (validation, writes, reports).
 from __future__ import annotations
 
 import logging
+import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costpulse.operators import alerts as alert_ops
@@ -89,19 +90,24 @@ def star_schema(clean: DataFrame) -> StarSchema:
     return StarSchema(published(fact), alert_ops.alert_log(fact), summary.executive_summary(fact))
 
 
-def run_clean_master(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
+def run_clean_master(spark: SparkSession, raw: DataFrame, out_path: str, table_path: str | None = None) -> DataFrame:
     """Validate the clean table, then overwrite ``out_path`` with it as headed CSV.
 
+    With ``table_path``, the rows are written there as Parquet too, with their accumulation
+    position, for jobs that go on from them (``read_clean_table``).
+
     Validation is a separate job that runs first: if any check fails, a
     ``ValidationError`` is raised and the folder keeps its old content. The
     rows are persisted between the check and the write so the pipeline is not
     computed twice; lost blocks are recomputed from lineage. Returns the
-    one-row dataset summary that the job reports.
+    table as written.
     """
-    clean = clean_master(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean_master(raw, keep_sequence=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quality.validate(clean)
-        csv_io.write_clean_csv(clean, out_path)
+        csv_io.write_clean_csv(published(clean), out_path)
+        if table_path:
+            clean.write.mode("overwrite").parquet(table_path)
         report = quality.dataset_summary(clean).first()
         log.info("clean table written to %s: %s", out_path, report.asDict() if report else {})
     finally:
@@ -109,6 +115,11 @@ def run_clean_master(spark: SparkSession, raw: DataFrame, out_path: str) -> Data
     return csv_io.read_clean_csv(spark, out_path)
 
 
+def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The clean rows that ``run_clean_master`` wrote as Parquet, with their accumulation position."""
+    return spark.read.parquet(table_path)
+
+
 def run_publish_star_schema(
     spark: SparkSession,
     clean_path: str,
@@ -116,13 +127,23 @@ def run_publish_star_schema(
     critical: float = metrics.CRITICAL_THRESHOLD,
     warning: float = metrics.WARNING_THRESHOLD,
 ) -> DataFrame:
-    """Read the written clean table, build the fact, alert log and summary, write all three.
+    """Publish the three dashboard tables from a clean table that is at hand as CSV only."""
+    clean = timeline.accumulation_sequence(csv_io.read_clean_csv(spark, clean_path))
+    return publish_clean_rows(clean, out_dir, critical, warning)
+
+
+def publish_clean_rows(
+    clean: DataFrame,
+    out_dir: str,
+    critical: float = metrics.CRITICAL_THRESHOLD,
+    warning: float = metrics.WARNING_THRESHOLD,
+) -> DataFrame:
+    """Build the fact, alert log and summary from clean rows with their position; write all three.
 
-    The fact has three consumers, so it is persisted once. Each export is an
+    The fact has several consumers, so it is persisted once. Each export is an
     overwrite, so a rerun after a stopped run replaces partial output. Returns
     one row per written table with its row count and flagged counts.
     """
-    clean = timeline.accumulation_sequence(csv_io.read_clean_csv(spark, clean_path))
     fact = daily_fact(clean, critical, warning).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         alerts = alert_ops.alert_log(fact)
@@ -131,33 +152,44 @@ def run_publish_star_schema(
         csv_io.export_fact(published(fact), paths["fact"])
         csv_io.export_alert_log(alerts, paths["alert_log"])
         csv_io.export_summary(summ, paths["summary"])
+        counts = star_schema_counts(StarSchema(
+            fact, alert_ops.alert_log(fact, ordered=False), summary.executive_summary(fact, ordered=False)))
+        return clean.sparkSession.createDataFrame(counts.collect(), counts.schema)
     finally:
         fact.unpersist()
-    return star_schema_counts(spark, out_dir)
 
 
-def star_schema_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Row and flag counts of the three written tables, read back from ``out_dir``."""
-    tables = csv_io.load_star_schema(spark, out_dir, register=False)
-    f = tables["fact"].agg(
-        F.lit("fact").alias("table_name"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("is_critical_overrun")).alias("critical"),
-        F.count_if(F.col("is_warning_overrun")).alias("warning"),
-    )
-    a = tables["alert_log"].agg(
-        F.lit("alert_log").alias("table_name"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("alert_type") == F.lit(alert_ops.CRITICAL)).alias("critical"),
-        F.count_if(F.col("alert_type") == F.lit(alert_ops.WARNING)).alias("warning"),
-    )
-    s = tables["summary"].agg(
-        F.lit("summary").alias("table_name"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("status_flag") == F.lit(summary.STATUS_CRITICAL)).alias("critical"),
-        F.count_if(F.col("status_flag") == F.lit(summary.STATUS_WARNING)).alias("warning"),
+def star_schema_counts(tables: StarSchema) -> DataFrame:
+    """Row and flag counts of the three tables: three rows."""
+
+    def counted(table: DataFrame, name: str, critical: Column, warning: Column) -> DataFrame:
+        return table.agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(critical).alias("critical"),
+            F.count_if(warning).alias("warning"),
+        )
+
+    kind, status = F.col("alert_type"), F.col("status_flag")
+    return (
+        counted(tables.fact, "fact", F.col("is_critical_overrun"), F.col("is_warning_overrun"))
+        .unionByName(counted(tables.alerts, "alert_log", kind == alert_ops.CRITICAL, kind == alert_ops.WARNING))
+        .unionByName(counted(
+            tables.summary, "summary", status == summary.STATUS_CRITICAL, status == summary.STATUS_WARNING))
     )
-    return f.unionByName(a).unionByName(s)
+
+
+def run_star_schema(
+    spark: SparkSession,
+    raw: DataFrame,
+    out_dir: str,
+    critical: float = metrics.CRITICAL_THRESHOLD,
+    warning: float = metrics.WARNING_THRESHOLD,
+) -> DataFrame:
+    """Write the clean table, then the dashboard tables from its Parquet copy; return their counts."""
+    table = os.path.join(out_dir, "clean_table")
+    run_clean_master(spark, raw, csv_io.star_schema_paths(out_dir)["clean"], table)
+    return publish_clean_rows(read_clean_table(spark, table), out_dir, critical, warning)
 
 
 def run_cost_control_refresh(
@@ -172,7 +204,5 @@ def run_cost_control_refresh(
     Returns the executive summary as written. If validation fails nothing is
     written and the error propagates.
     """
-    paths = csv_io.star_schema_paths(out_dir)
-    run_clean_master(spark, raw, paths["clean"])
-    run_publish_star_schema(spark, paths["clean"], out_dir, critical, warning)
+    run_star_schema(spark, raw, out_dir, critical, warning)
     return csv_io.load_star_schema(spark, out_dir, register=False)["summary"]
