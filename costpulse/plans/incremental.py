@@ -10,6 +10,10 @@ projects in those buckets are copied as they are. Raw rows are kept per load, so
 re-running a load replaces exactly what it wrote. Every load also keeps the ids
 of all projects that it ever held: a corrected load can leave some out, and
 these have to be recomputed, or removed, as well.
+
+What cleaning makes of a row depends on the project's other rows, so a project can
+fail validation half-way and pass once the rest has arrived. While more loads are to
+come, such a project waits: its raw rows are stored and its clean rows are held back.
 """
 
 from __future__ import annotations
@@ -68,20 +72,25 @@ class Load:
     """One load of raw rows on its way into the store at ``root``.
 
     ``changed`` has the projects whose rows the load adds, replaces or withdraws, one
-    row each, and ``hit`` their buckets: at most ``buckets`` numbers.
+    row each, and ``hit`` their buckets: at most ``buckets`` numbers. Projects in
+    ``waiting`` count as changed too.
     """
 
     root: str
     rows: DataFrame
     load_id: int
     buckets: int = DEFAULT_BUCKETS
+    waiting: DataFrame | None = None
 
     def __post_init__(self) -> None:
         self.spark = self.rows.sparkSession
         self.raw_path = os.path.join(self.root, "raw")
         self.ids_path = os.path.join(self.root, "projects")
         held = read_stored(self.spark, self.ids_path, STORED_IDS).filter(F.col(LOAD_COLUMN) == F.lit(self.load_id))
-        self.changed = self.rows.select(PROJECT_KEY).unionByName(held.select(PROJECT_KEY)).distinct()
+        changed = self.rows.select(PROJECT_KEY).unionByName(held.select(PROJECT_KEY))
+        if self.waiting is not None:
+            changed = changed.unionByName(self.waiting.select(PROJECT_KEY))
+        self.changed = changed.distinct()
         found = self.changed.select(project_bucket(buckets=self.buckets).alias("b")).distinct().collect()
         self.hit = sorted(r["b"] for r in found)
 
@@ -131,6 +140,12 @@ def read_projects(spark: SparkSession, table: str, schema: T.StructType) -> Data
     return stored.filter(F.col(PROJECT_KEY).isNotNull()).select(*schema.fieldNames())
 
 
+def waiting_projects(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Projects of the loads stored under ``root`` that have no rows in the clean table; only ids are read."""
+    stored = read_stored(spark, os.path.join(root, "projects"), STORED_IDS).select(PROJECT_KEY).distinct()
+    return stored.join(read_projects(spark, table, schemas.CLEAN_MASTER).select(PROJECT_KEY), PROJECT_KEY, "left_anti")
+
+
 def refresh_clean_table(
     spark: SparkSession,
     root: str,
@@ -138,6 +153,7 @@ def refresh_clean_table(
     load_id: int,
     table: str,
     buckets: int = DEFAULT_BUCKETS,
+    more_to_come: bool = False,
 ) -> DataFrame:
     """Bring the clean table at ``table`` up to date with ``new_rows`` and store these under ``root``.
 
@@ -146,14 +162,19 @@ def refresh_clean_table(
     leaves the table. The recomputed rows are validated first: a failed check raises,
     and neither the store nor the table takes anything from the load, so later loads are
     free to go on. The first load creates the table. Returns the whole table.
+
+    With ``more_to_come``, a project whose spend fails the checks does not stop the load. Its
+    rows are stored and it stays out of the table until a later load completes it. A load
+    without ``more_to_come`` takes up all projects still waiting, and they have to pass.
     """
-    load = Load(root, new_rows, load_id, buckets)
+    load = Load(root, new_rows, load_id, buckets, None if more_to_come else waiting_projects(spark, root, table))
     if load.hit:
         recomputed = clean_master(load.raw_rows()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            quality.validate(recomputed)
+            passed = quality.projects_with_valid_spend(recomputed) if more_to_come else recomputed
+            quality.validate(passed)
             load.store()
-            load.replace_projects(recomputed, table, schemas.CLEAN_MASTER)
+            load.replace_projects(passed, table, schemas.CLEAN_MASTER)
         finally:
             recomputed.unpersist()
     return read_projects(spark, table, schemas.CLEAN_MASTER)

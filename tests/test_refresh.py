@@ -69,6 +69,19 @@ def test_a_rejected_load_leaves_nothing_behind(spark, scratch_dir):
     assert sorted(r.date.day for r in table.collect()) == [1, 3]
 
 
+def test_a_project_that_passes_only_when_complete_waits_for_its_rows(spark, scratch_dir):
+    # Made-up spend: the refund of day 2 is an outlier, and capped, only among all rows; N has no spend before day 3.
+    rows = [_day("A", d, actual=-50.0 if d == 2 else 10.0) for d in range(1, 21)] + [_day("B", 1)]
+    rows += [_day("N", 1, actual=None), _day("N", 3)]
+    early, late = ([r for r in rows if (r[0] <= "2024-01-02") == first] for first in (True, False))
+    table = os.path.join(scratch_dir, "clean")
+    first = refresh_clean_table(spark, scratch_dir, frame(spark, early), 1, table, more_to_come=True)
+    assert [r.project_id for r in first.collect()] == ["B"]
+    with pytest.raises(quality.ValidationError):  # the last load may leave no project waiting
+        refresh_clean_table(spark, scratch_dir, frame(spark, [_day("B", 2)]), 2, table)
+    assert _same(refresh_clean_table(spark, scratch_dir, frame(spark, late), 2, table), pipeline.clean_master(frame(spark, rows)))
+
+
 def test_only_changed_projects_are_computed_again(spark, scratch_dir, monkeypatch):
     _refresh(spark, scratch_dir, [_day(p, 1) for p in "ABCDEF"], 1)
     seen = []
