@@ -50,6 +50,13 @@ def test_money_is_written_without_exponent(spark, scratch_dir):
     assert "12345678.9" in text and "E" not in text.split("\n", 1)[1]
 
 
+def test_numbers_of_every_size_are_written_as_short_plain_text(spark):
+    texts = {-0.0: "0", 5.0: "5", -100.0: "-100", 9999999.0: "9999999", 1e7: "10000000", 12345678.25: "12345678.25",
+             -1.5: "-1.5", 0.001: "0.001", 0.00025: "0.00025", 1e-20: "1.0E-20", float("nan"): "NaN", None: None}
+    df = spark.createDataFrame([(x,) for x in texts], "x double")
+    assert [r[0] for r in df.select(csv_io.plain_number("x")).collect()] == [texts[x] for x in texts]
+
+
 def test_clean_master_job_writes_and_reads_back(spark, scratch_dir):
     raw = frame(spark, hand_rows())
     out = os.path.join(scratch_dir, "clean")
