@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from costpulse.llm import embeddings, golay, patched_frames, simhash
+from costpulse.llm import embeddings, golay, patched_frames, simhash, suffix_dedup
 from costpulse.llm.components import connected_components
 from costpulse.llm.induced_sort import sorted_suffixes
 
@@ -81,3 +81,14 @@ def test_vector_groups(spark):
     top = lambda x: 2**63 - 1 if x is None else x
     assert sorted((top(r.vec_id), r.n_links, top(r.component_id)) for r in found) == expected
     assert embeddings.near_duplicate_vectors(table.where("false")).collect() == []
+
+
+def test_shards_follow_the_text_and_not_only_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 100)
+    shared = "a passage that two documents have in common, word for word, and no other"  # made-up text
+    docs = spark.createDataFrame([(i, f"{i} " * 20 + (shared if i in (3, 7) else "")) for i in range(40)], "doc_id long, text string")
+    chunks = suffix_dedup.store_chunks(docs, "doc_id", "text", 1 << 20)
+    size = docs.selectExpr("sum(octet_length(text))").first()[0]
+    assert suffix_dedup.shard_count(chunks) == -(-size // 100) > 4
+    removed = {r.row.doc_id: r.n_removed for r in suffix_dedup.cut_repeats(docs).where("n_removed > 0").collect()}
+    assert removed[7] == len(shared) + 1
