@@ -30,9 +30,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has; every document stays."""
-    cut = suffix_dedup.cut_repeats(docs, keep=docs.columns, length=50, whole_characters=True)
-    text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
-    changed = cut.select("row.*", text.alias("__text")).withColumn("text", F.col("__text")).drop("__text")
+    # What remains of the text comes back by itself, so the text as given need not travel along.
+    marked = docs.withColumn("__has_text", F.col("text").isNotNull())
+    others = [c for c in marked.columns if c != "text"]
+    cut = suffix_dedup.cut_repeats(marked, keep=others, length=50, whole_characters=True)
+    changed = cut.select("row.*", F.when(F.col("row.__has_text"), F.col("kept").cast("string")).alias("text"))
     return changed.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
 from costpulse.llm import embeddings, golay, patched_frames, simhash, suffix_dedup
 from costpulse.llm.components import connected_components
 from costpulse.llm.induced_sort import sorted_suffixes
+from costpulse.llm.storage import SHUFFLE_CLEANUP, stored
 
 
 @pytest.mark.parametrize("n", [0, 1, 127, 128, 129, 1000])
@@ -92,3 +95,14 @@ def test_shards_follow_the_text_and_not_only_the_partitions(spark, monkeypatch):
     assert suffix_dedup.shard_count(chunks) == -(-size // 100) > 4
     removed = {r.row.doc_id: r.n_removed for r in suffix_dedup.cut_repeats(docs).where("n_removed > 0").collect()}
     assert removed[7] == len(shared) + 1
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        return {f for _, _, names in os.walk(spark.conf.get("spark.local.dir")) for f in names if f.startswith("shuffle_")}
+
+    setting, before = spark.conf.get(SHUFFLE_CLEANUP), shuffle_files()
+    totals = spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count()
+    found = stored(totals.join(totals.withColumnRenamed("count", "n"), "k"), "totals")
+    assert not shuffle_files() - before
+    assert found.count() == 7 and spark.conf.get(SHUFFLE_CLEANUP) == setting
