@@ -89,3 +89,12 @@ def test_publish_and_load_star_schema(spark, scratch_dir):
     assert summary[0]["status_flag"] == "🔴 CRITICAL" and summary[0]["project_id"] == "H"
     log = spark.table("alert_log").collect()
     assert log[0]["alert_date"] == dt.date(2024, 1, 5)
+
+
+def test_wide_tables_are_written_by_compiled_code(spark, scratch_dir, monkeypatch):
+    held, convert = [], csv_io._for_csv
+    monkeypatch.setattr(csv_io, "_for_csv", lambda df: held.append(spark.conf.get(csv_io.METHOD_LIMIT)) or convert(df))
+    before = spark.conf.get(csv_io.METHOD_LIMIT)
+    csv_io.write_csv(spark.sql("SELECT DATE'2024-02-29' AS day, CAST(NULL AS DATE) AS none, 0.5D AS x"), f"{scratch_dir}/out")
+    assert held == ["8000"] and spark.conf.get(csv_io.METHOD_LIMIT) == before
+    assert [r.value for r in spark.read.text(f"{scratch_dir}/out").collect()] == ["day,none,x", "2024-02-29,,0.5"]
