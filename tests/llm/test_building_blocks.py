@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from costpulse.llm import embeddings, golay, patched_frames, simhash, suffix_dedup
+from costpulse.llm import divergence, embeddings, golay, patched_frames, simhash, suffix_dedup
 from costpulse.llm.components import connected_components
 from costpulse.llm.induced_sort import sorted_suffixes
 from costpulse.llm.storage import SHUFFLE_CLEANUP, stored
@@ -106,3 +108,15 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     found = stored(totals.join(totals.withColumnRenamed("count", "n"), "k"), "totals")
     assert not shuffle_files() - before
     assert found.count() == 7 and spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
+def test_character_classes_are_counted_in_little_memory():
+    texts = ["", "Ab 1é#", None, "x" * (3 << 20), "", "9" * (1 << 20), "é" * (1 << 20), "Z"]  # made up for the test
+    column = pa.array(texts)
+    tracemalloc.start()
+    found = divergence.class_counts(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+    for text, counts in zip(texts, found):
+        assert np.array_equal(counts, np.bincount(divergence.CLASSES[list((text or "").encode())], minlength=9))
