@@ -98,3 +98,13 @@ def test_wide_tables_are_written_by_compiled_code(spark, scratch_dir, monkeypatc
     csv_io.write_csv(spark.sql("SELECT DATE'2024-02-29' AS day, CAST(NULL AS DATE) AS none, 0.5D AS x"), f"{scratch_dir}/out")
     assert held == ["8000"] and spark.conf.get(csv_io.METHOD_LIMIT) == before
     assert [r.value for r in spark.read.text(f"{scratch_dir}/out").collect()] == ["day,none,x", "2024-02-29,,0.5"]
+
+
+def test_cost_control_tables_need_not_fit_in_memory(spark, scratch_dir, monkeypatch):
+    raw = frame(spark, hand_rows())
+    held = []
+    monkeypatch.setattr(type(raw), "persist", lambda df, *level: held.append(df) or df)
+    counts = {r["table_name"]: r["rows"] for r in pipeline.run_star_schema(spark, raw, scratch_dir).collect()}
+    assert not held
+    clean = csv_io.read_clean_csv(spark, csv_io.star_schema_paths(scratch_dir)["clean"])
+    assert counts == {"fact": clean.count(), "alert_log": 5, "summary": 5}
