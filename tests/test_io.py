@@ -108,3 +108,15 @@ def test_cost_control_tables_need_not_fit_in_memory(spark, scratch_dir, monkeypa
     assert not held
     clean = csv_io.read_clean_csv(spark, csv_io.star_schema_paths(scratch_dir)["clean"])
     assert counts == {"fact": clean.count(), "alert_log": 5, "summary": 5}
+
+
+def test_numbers_are_converted_by_the_csv_reader(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "numbers.csv")
+    with open(path, "w") as f:
+        f.write('project_id,amount,days\nA,1e3,3\nB, 1.5 ,x\nC,"",5\nD,inf,6\nE,-Infinity,7\nF,"1,5",8\n')
+    schema = schemas._schema("project_id string, amount double, days int")
+    found = csv_io.read_csv(spark, path, schema)
+    assert "as double" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.orderBy("project_id").collect()] == [
+        ("A", 1000.0, 3), ("B", 1.5, None), ("C", None, 5), ("D", float("inf"), 6), ("E", float("-inf"), 7), ("F", None, 8),
+    ]
