@@ -120,3 +120,16 @@ def test_numbers_are_converted_by_the_csv_reader(spark, scratch_dir):
     assert [tuple(r) for r in found.orderBy("project_id").collect()] == [
         ("A", 1000.0, 3), ("B", 1.5, None), ("C", None, 5), ("D", float("inf"), 6), ("E", float("-inf"), 7), ("F", None, 8),
     ]
+
+
+def test_publishing_computes_alerts_and_summary_once(spark, scratch_dir, monkeypatch):
+    made = []
+    for module, name in ((pipeline.alert_ops, "alert_log"), (pipeline.summary, "executive_summary")):
+        def counted(*args, build=getattr(module, name), name=name, **options):
+            made.append(name)
+            return build(*args, **options)
+
+        monkeypatch.setattr(module, name, counted)
+    counts = pipeline.run_star_schema(spark, frame(spark, hand_rows()), os.path.join(scratch_dir, "published-once"))
+    assert counts.count() == 3
+    assert sorted(made) == ["alert_log", "executive_summary"]
